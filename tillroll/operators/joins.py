@@ -41,7 +41,8 @@ def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> DataFrame
 
 def join_dimension(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
                    broadcast_limit: int = BROADCAST_ROW_LIMIT,
-                   hot: DataFrame | None = None, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+                   hot: DataFrame | None = None, salt_buckets: int = SALT_BUCKETS,
+                   dim_rows: int | None = None) -> DataFrame:
     """Join a fact to a dimension holding at most one row per ``key``.
 
     * A dimension proven small by a count is broadcast: no shuffle of the fact
@@ -50,8 +51,11 @@ def join_dimension(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner"
       ``hot_keys``), fact rows of those keys are spread over ``salt_buckets``
       salts and the matching dimension rows are replicated once per salt, so
       no single task receives a hot key's rows whole.
+
+    ``dim_rows`` is the dimension's row count when already known (e.g. recorded
+    when it was written); otherwise it is counted.
     """
-    if dim.count() <= broadcast_limit:
+    if (dim.count() if dim_rows is None else dim_rows) <= broadcast_limit:
         return fact.join(F.broadcast(dim), key, how)
     if hot is None:
         return fact.join(dim, key, how)

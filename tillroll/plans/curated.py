@@ -39,21 +39,25 @@ def _stamp(df: DataFrame, batch_id: str, run_ts: datetime | None, stamp_time: bo
 
 
 def dim_customers(customers: DataFrame, batch_id: str, run_ts: datetime | None = None,
-                  stamp_time: bool = False) -> DataFrame:
+                  stamp_time: bool = False, keep_landed_at: bool = False) -> DataFrame:
     """One row per customer_id, first delivered row winning, plus batch_id and
-    process_name ('Load_Dimensions')."""
+    process_name ('Load_Dimensions').  ``keep_landed_at`` carries the winning
+    row's landing time, which later Type 1 merges compare against."""
     cols = _present(customers, DIM_CUSTOMER_COLUMNS)
-    dim = first_per_key(customers.select(*cols, "landed_at"), "customer_id", "landed_at").select(*cols)
-    return _stamp(dim, batch_id, run_ts, stamp_time).withColumn("process_name", F.lit("Load_Dimensions")) \
-        .select(*cols, "batch_id", "process_name", *(["transformation_timestamp"] if stamp_time else []))
+    kept = cols + (["landed_at"] if keep_landed_at else [])
+    dim = first_per_key(customers.select(*cols, "landed_at"), "customer_id", "landed_at").select(*kept)
+    dim = _stamp(dim, batch_id, run_ts, stamp_time).withColumn("process_name", F.lit("Load_Dimensions"))
+    return dim.select(*cols, "batch_id", "process_name",
+                      *(["transformation_timestamp"] if stamp_time else []), *kept[len(cols):])
 
 
 def dim_products(products: DataFrame, batch_id: str, run_ts: datetime | None = None,
-                 stamp_time: bool = False) -> DataFrame:
+                 stamp_time: bool = False, keep_landed_at: bool = False) -> DataFrame:
     """One row per product_id, first delivered catalog row winning, plus batch_id.
     Later catalog revisions are ignored in a full load."""
     cols = _present(products, DIM_PRODUCT_COLUMNS)
-    dim = first_per_key(products.select(*cols, "landed_at"), "product_id", "landed_at").select(*cols)
+    kept = cols + (["landed_at"] if keep_landed_at else [])
+    dim = first_per_key(products.select(*cols, "landed_at"), "product_id", "landed_at").select(*kept)
     return _stamp(dim, batch_id, run_ts, stamp_time)
 
 

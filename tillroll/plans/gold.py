@@ -54,7 +54,8 @@ def sales_summary_daily(fact_orders: DataFrame, batch_id: str, run_ts: datetime
 
 def reporting_sales_wide(fact_orders: DataFrame, fact_order_lines: DataFrame, dim_products: DataFrame,
                          dim_customers: DataFrame, fact_payments: DataFrame, batch_id: str,
-                         run_ts: datetime | None = None, hot_customer_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                         run_ts: datetime | None = None, hot_customer_rows: int = HOT_KEY_ROWS,
+                         product_rows: int | None = None, customer_rows: int | None = None) -> DataFrame:
     """Orders x lines (inner) x products (inner) x customers (inner) x payments (left).
 
     An order with n surviving lines and m payments gives n * max(m, 1) rows,
@@ -72,11 +73,11 @@ def reporting_sales_wide(fact_orders: DataFrame, fact_order_lines: DataFrame, di
     by_order = join_with_suffix(by_order, fact_payments, "order_id", "left", "_pay")
     products = dim_products.withColumnsRenamed(
         {c: c + "_prod" for c in dim_products.columns if c in by_order.columns and c != "product_id"})
-    wide = join_dimension(by_order, products, "product_id", "inner")
+    wide = join_dimension(by_order, products, "product_id", "inner", dim_rows=product_rows)
     customers = dim_customers.withColumnsRenamed(
         {c: c + "_cust" for c in dim_customers.columns if c in wide.columns and c != "customer_id"})
     hot = hot_keys(fact_orders, "customer_id", hot_customer_rows)
-    wide = join_dimension(wide, customers, "customer_id", "inner", hot=hot)
+    wide = join_dimension(wide, customers, "customer_id", "inner", hot=hot, dim_rows=customer_rows)
     return _gold_stamp(select_existing(wide, WIDE_COLUMNS), batch_id, run_ts)
 
 
@@ -94,12 +95,12 @@ def customer_order_totals(fact_orders: DataFrame) -> DataFrame:
 
 
 def reporting_customer_stats(fact_orders: DataFrame, dim_customers: DataFrame, batch_id: str,
-                             run_ts: datetime | None = None) -> DataFrame:
+                             run_ts: datetime | None = None, customer_rows: int | None = None) -> DataFrame:
     """Lifetime figures of every known customer with at least one order, with
     name and email from the customer dimension."""
     stats = customer_order_totals(fact_orders)
     names = dim_customers.select("customer_id", "first_name", "last_name", "email")
-    joined = join_dimension(stats, names, "customer_id", "inner")
+    joined = join_dimension(stats, names, "customer_id", "inner", dim_rows=customer_rows)
     return _gold_stamp(
         joined.select("customer_id", "first_order", "last_order", "total_spend", "orders_count",
                       "first_name", "last_name", "email"), batch_id, run_ts)
