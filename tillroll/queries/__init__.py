@@ -20,3 +20,14 @@ def reference_sql_names() -> list[str]:
     """Reports that have a plain-SQL statement."""
     return sorted(p.name[:-4] for p in resources.files(__name__).joinpath("sql").iterdir()
                   if p.name.endswith(".sql"))
+
+
+def stamped_sql(name: str) -> str:
+    """Plain SQL stating every column of report ``name`` except its run-time
+    stamp (``aggregation_timestamp``), which differs on every run."""
+    return resources.files(__name__).joinpath("sql_stamped", f"{name}.sql").read_text()
+
+
+def stamped_sql_names() -> list[str]:
+    return sorted(p.name[:-4] for p in resources.files(__name__).joinpath("sql_stamped").iterdir()
+                  if p.name.endswith(".sql"))
