@@ -7,6 +7,8 @@ returns what the job reports, read back from the warehouse.
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -161,11 +163,8 @@ def table_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     return browse.table_preview(orders, 5, [F.desc("landed_at"), F.asc("order_id")])
 
 
-ANALYST_SQL = """
-SELECT lower(trim(status)) AS status, count(*) AS orders, count(DISTINCT customer_id) AS customers
-FROM shop_orders
-GROUP BY lower(trim(status))
-"""
+# An analyst's question over the sources: orders and buyers per normalised status.
+ANALYST_SQL = resources.files("tillroll.queries").joinpath("sql", "zone_sql.sql").read_text()
 
 
 def zone_sql(spark: SparkSession, source_dir: str) -> DataFrame:
