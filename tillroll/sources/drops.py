@@ -108,6 +108,7 @@ def csv_scan(spark: SparkSession, path: str | Sequence[str], schema: SourceSpec
         raw = (spark.read.schema(text_schema)
                .option("header", True).option("enforceSchema", True)
                .option("quote", '"').option("escape", '"')
+               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
                .option("multiLine", multi_line).option("mode", "FAILFAST")
                .csv(group))
         parts.append(raw.select(*[null_if_token(c).alias(c) for c in columns]))
