@@ -263,12 +263,15 @@ def incremental_increment(ctx: RunContext, frames: dict[str, DataFrame], lower:
     """One incremental run over rows landed in (lower, upper)."""
     wh, audit = ctx.warehouse, ctx.audit
 
+    batch_max: dict[str, datetime | None] = {}
+
     def raw_work() -> StageOutcome:
         total, until = 0, None
         for name, df in frames.items():
             res = wh.append_batch(with_lineage(_window(df, lower, upper), ctx).drop("batch_id"),
                                   "raw", name, ctx.batch_id)
             total += res.rows
+            batch_max[name] = res.max_landed_at
             until = _later(until, res.max_landed_at)
         return StageOutcome(total, until)
 
@@ -290,7 +293,7 @@ def incremental_increment(ctx: RunContext, frames: dict[str, DataFrame], lower:
                 new = merge.scd1_merge(current, rows.select(*current.columns), key)
             res = wh.replace(new, "curated", dim, ctx.batch_id)
             total += res.rows
-            until = _later(until, max_landed([changes]))
+            until = _later(until, batch_max.get(raw))
         return StageOutcome(total, until)
 
     def facts_work() -> StageOutcome:
@@ -302,7 +305,7 @@ def incremental_increment(ctx: RunContext, frames: dict[str, DataFrame], lower:
         new_orders = merge.upsert_by_key(current if current is not None else delta.limit(0), delta, "order_id")
         res = wh.replace(new_orders, "curated", "fact_orders", ctx.batch_id)
         total += res.rows
-        until = _later(until, max_landed([delta]))
+        until = _later(until, batch_max.get("orders"))
         for fact, raw, builder in (("fact_order_lines", "order_lines", curated.fact_order_lines),
                                    ("fact_payments", "payments", curated.fact_payments)):
             if raw in frames:
@@ -330,7 +333,7 @@ def incremental_increment(ctx: RunContext, frames: dict[str, DataFrame], lower:
             built = gold_tables(wh, ctx.batch_id, ctx.run_ts)
             for name in ("reporting_sales_wide", "reporting_customer_stats"):
                 total += wh.replace(built[name], "gold", name, ctx.batch_id).rows
-        return StageOutcome(total, max_landed([_upsert_state["delta"]]))
+        return StageOutcome(total, batch_max.get("orders"))
 
     _upsert_state: dict[str, DataFrame] = {}
     audit.run_stage("Extract_Source_to_Raw", "Raw", ctx.batch_id, raw_work)

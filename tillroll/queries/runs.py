@@ -22,8 +22,8 @@ from tillroll.sources.warehouse import Warehouse
 
 # Batch id of the runs started by these functions.
 RUN_BATCH_ID = "initial-load"
-# Catch-up runs of the incremental job take this many landing days each.
-CATCH_UP_DAYS = 92
+# Catch-up runs of the incremental job take up to this many landing days each.
+CATCH_UP_DAYS = 366
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
