@@ -15,8 +15,6 @@ from tillroll.sources.schemas import MONEY
 # spaces; the empty string counts too).
 NULL_TOKENS = ["NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan", "NaT"]
 
-_LONG_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_DATE_ONLY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _PLAIN_MONEY = r"^-?[0-9]+([.][0-9]{1,2})?$"
 
 
@@ -40,28 +38,19 @@ def parse_order_time(c: str | Column, what: str = "order_date") -> Column:
 
     Null tokens give null.  Any other text, including impossible calendar
     dates, fails the query with an error naming the value, so a bad drop
-    file stops the stage instead of silently losing rows.
+    file stops the stage instead of silently losing rows.  The strict
+    fixed-width patterns of Spark's datetime parser do the validation (no
+    regular expressions), and the parse works on wall-clock time, so the
+    session time zone cannot shift it.
     """
     raw = _col(c)
     t = F.trim(raw)
-    has_time = t.rlike(_LONG_TIME)
-    date_only = t.rlike(_DATE_ONLY)
-
-    def part(start: int, length: int) -> Column:
-        return F.substring(t, start, length).cast("int")
-
-    built = F.try_make_timestamp_ntz(
-        part(1, 4), part(6, 2), part(9, 2),
-        F.when(has_time, part(12, 2)).otherwise(F.lit(0)),
-        F.when(has_time, part(15, 2)).otherwise(F.lit(0)),
-        F.when(has_time, part(18, 2)).otherwise(F.lit(0)).cast("decimal(8,6)"),
-    )
-    parsed = F.when(has_time | date_only, built)
+    parsed = F.when(F.length(t) == 10, F.to_timestamp_ntz(t, F.lit("yyyy-MM-dd"))) \
+        .otherwise(F.to_timestamp_ntz(t, F.lit("yyyy-MM-dd HH:mm:ss")))
+    failure = F.raise_error(F.concat(F.lit(f"unparseable {what}: '"), raw, F.lit("'")))
     return (
         F.when(is_null_token(raw), F.lit(None).cast("timestamp_ntz"))
-        .when(parsed.isNotNull(), parsed)
-        .otherwise(F.raise_error(F.concat(F.lit(f"unparseable {what}: '"), raw, F.lit("'"))))
-        .cast("timestamp_ntz")
+        .otherwise(F.coalesce(parsed, failure.cast("timestamp_ntz")))
     )
 
 
