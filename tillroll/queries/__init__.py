@@ -10,13 +10,13 @@ each as a Parquet table.  Each returns a lazy DataFrame.
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def result_sql(name: str) -> str:
     """Plain SQL stating what report ``name`` returns, over the source tables
     registered as views under their own names (used to test the reports)."""
     return resources.files(__name__).joinpath("sql", f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
+def result_sql_names() -> list[str]:
     """Reports that have a plain-SQL statement."""
     return sorted(p.name[:-4] for p in resources.files(__name__).joinpath("sql").iterdir()
                   if p.name.endswith(".sql"))
