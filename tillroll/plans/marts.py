@@ -194,3 +194,28 @@ def approx_top_products(order_lines: DataFrame, min_share: float = 0.0075) -> Da
             .withColumn("share", F.col("count") / F.col("_n"))
             .where(F.col("share") >= min_share)
             .select("product_id", F.col("count").alias("approx_lines"), "share"))
+
+
+def returns_by_category(fact_order_lines: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """Returned lines (negative quantity) per category and sub-category:
+    lines, units returned and value returned.  Reduced per product before
+    the join, like the revenue marts."""
+    returns = fact_order_lines.where((F.col("quantity") < 0) & F.col("product_id").isNotNull())
+    per_product = returns.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum("quantity").alias("_units"), F.sum("line_total").alias("_value"))
+    joined = join_dimension(per_product, dim_products.select("product_id", "category", "sub_category"),
+                            "product_id", "inner")
+    return joined.groupBy("category", "sub_category").agg(
+        F.sum("_lines").cast("bigint").alias("return_lines"),
+        (-F.coalesce(F.sum("_units"), F.lit(0))).cast("bigint").alias("units_returned"),
+        F.coalesce(F.sum("_value"), F.lit(0)).cast(SUM_MONEY).alias("value_returned"))
+
+
+def repeat_customers_by_cohort(customer_stats: DataFrame) -> DataFrame:
+    """Per month of first order: customers won and how many of them ordered
+    again on a later day."""
+    won = customer_stats.where(F.col("first_order").isNotNull())
+    again = F.to_date("last_order") > F.to_date("first_order")
+    return (won.groupBy(F.trunc("first_order", "month").cast("date").alias("cohort_month"))
+            .agg(F.count(F.lit(1)).alias("customers"), F.count_if(again).alias("repeat_customers"))
+            .withColumn("repeat_rate", F.round(F.col("repeat_customers") / F.col("customers"), 4)))

@@ -191,3 +191,13 @@ def approx_order_value_percentiles(spark: SparkSession, source_dir: str) -> Data
 def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products on at least about 1% of order lines."""
     return marts.approx_top_products(source(spark, source_dir, "order_lines"))
+
+
+def returns_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Returned lines, units and value per category and sub-category."""
+    return marts.returns_by_category(fact_order_lines(spark, source_dir), _dim_products(spark, source_dir))
+
+
+def repeat_customers_by_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month of first order: customers won and how many bought again on a later day."""
+    return marts.repeat_customers_by_cohort(_customer_stats(spark, source_dir))
