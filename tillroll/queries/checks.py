@@ -60,7 +60,10 @@ def orders_without_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def data_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Known defects per source: null keys, repeated keys, exact copies, orphans,
-    unusable dates and amounts."""
+    unusable dates and amounts.
+
+    Value checks are column-pruned scans without a shuffle; only the copy
+    check shuffles whole rows, and key checks shuffle map-side-combined keys."""
     frames = {n: source(spark, source_dir, n) for n in SOURCES}
     parts = []
 
