@@ -12,7 +12,8 @@ each run into Curated and Gold by key.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import date, datetime, timedelta
 
@@ -66,6 +67,16 @@ class StageReport:
         return spark.createDataFrame(rows, "table_name string, row_count bigint, batch_id string")
 
 
+def in_parallel(tasks: dict[str, Callable[[], object]]) -> dict[str, object]:
+    """Run independent table writes as concurrent Spark jobs (the scheduler
+    shares the cluster between them); the first error is raised."""
+    if len(tasks) <= 1:
+        return {name: fn() for name, fn in tasks.items()}
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def _later(a: datetime | None, b: datetime | None) -> datetime | None:
     return b if a is None else a if b is None else max(a, b)
 
@@ -106,22 +117,40 @@ def extract_to_raw(ctx: RunContext, sources) -> StageReport:
     report = StageReport("Extract_Source_to_Raw")
 
     def work() -> StageOutcome:
-        until, total = None, 0
+        frames = {}
         for name in RAW_TABLES:
             df = sources.read(name)
             if df is None:
                 report.skipped.append(name)
-                continue
-            res = ctx.warehouse.replace(with_lineage(df, ctx), "raw", name, ctx.batch_id)
-            report.tables.append((name, res.rows))
-            total += res.rows
-            until = _later(until, res.max_landed_at)
-        return StageOutcome(total, until)
+            else:
+                frames[name] = with_lineage(df, ctx)
+        return _write_all(ctx, report, "raw", frames, replace=True)
 
     ctx.audit.run_stage(report.process_name, "Raw", ctx.batch_id, work)
     return report
 
 
+def _write_all(ctx: RunContext, report: StageReport, zone: str, frames: dict[str, DataFrame],
+               replace: bool = True, until: datetime | None = None) -> StageOutcome:
+    """Write a stage's tables concurrently and record them with one append."""
+    wh = ctx.warehouse
+
+    def writer(name: str, df: DataFrame):
+        if replace:
+            return lambda: wh.replace(df, zone, name, ctx.batch_id)
+        return lambda: wh.append_batch(df, zone, name, ctx.batch_id)
+
+    with wh.recording_together():
+        results = in_parallel({name: writer(name, df) for name, df in frames.items()})
+    total = 0
+    for name in frames:
+        res = results[name]
+        report.tables.append((name, res.rows))
+        total += res.rows
+        until = _later(until, res.max_landed_at)
+    return StageOutcome(total, until)
+
+
 def load_dimensions(ctx: RunContext) -> StageReport:
     """Build dim_customers and dim_products from Raw (first delivered row per key)."""
     report = StageReport("Load_Dimensions")
@@ -133,12 +162,8 @@ def load_dimensions(ctx: RunContext) -> StageReport:
             "dim_customers": curated.dim_customers(raw_c, ctx.batch_id, ctx.run_ts, True, keep_landed_at=True),
             "dim_products": curated.dim_products(raw_p, ctx.batch_id, ctx.run_ts, True, keep_landed_at=True),
         }
-        total = 0
-        for name, df in dims.items():
-            res = wh.replace(df, "curated", name, ctx.batch_id)
-            report.tables.append((name, res.rows))
-            total += res.rows
-        return StageOutcome(total, recorded_max_landed(wh, "raw", ["customers", "products"]))
+        outcome = _write_all(ctx, report, "curated", dims)
+        return StageOutcome(outcome.rows, recorded_max_landed(wh, "raw", ["customers", "products"]))
 
     ctx.audit.run_stage(report.process_name, "Curated", ctx.batch_id, work)
     return report
@@ -156,13 +181,7 @@ def load_facts(ctx: RunContext) -> StageReport:
                                                          ctx.run_ts, True),
             "fact_payments": curated.fact_payments(wh.read("raw", "payments"), ctx.batch_id, ctx.run_ts, True),
         }
-        total, until = 0, None
-        for name, df in facts.items():
-            res = wh.replace(df, "curated", name, ctx.batch_id)
-            report.tables.append((name, res.rows))
-            total += res.rows
-            until = _later(until, res.max_landed_at)
-        return StageOutcome(total, until)
+        return _write_all(ctx, report, "curated", facts)
 
     ctx.audit.run_stage(report.process_name, "Curated", ctx.batch_id, work)
     return report
@@ -197,12 +216,8 @@ def aggregate_gold(ctx: RunContext, tables: Sequence[str] = tuple(GOLD_TABLES))
     def work() -> StageOutcome:
         wh = ctx.warehouse
         built = gold_tables(wh, ctx.batch_id, ctx.run_ts)
-        total = 0
-        for name in tables:
-            res = wh.replace(built[name], "gold", name, ctx.batch_id)
-            report.tables.append((name, res.rows))
-            total += res.rows
-        return StageOutcome(total, recorded_max_landed(wh, "curated", ["fact_orders"]))
+        outcome = _write_all(ctx, report, "gold", {name: built[name] for name in tables})
+        return StageOutcome(outcome.rows, recorded_max_landed(wh, "curated", ["fact_orders"]))
 
     ctx.audit.run_stage(report.process_name, "Gold", ctx.batch_id, work)
     return report
@@ -266,54 +281,59 @@ def incremental_increment(ctx: RunContext, frames: dict[str, DataFrame], lower:
     batch_max: dict[str, datetime | None] = {}
 
     def raw_work() -> StageOutcome:
+        report = StageReport("Extract_Source_to_Raw")
+        frames_now = {name: with_lineage(_window(df, lower, upper), ctx).drop("batch_id")
+                      for name, df in frames.items()}
+        wrote = {}
+        with wh.recording_together():
+            results = in_parallel({name: (lambda n=name, d=df: wh.append_batch(d, "raw", n, ctx.batch_id))
+                                   for name, df in frames_now.items()})
         total, until = 0, None
-        for name, df in frames.items():
-            res = wh.append_batch(with_lineage(_window(df, lower, upper), ctx).drop("batch_id"),
-                                  "raw", name, ctx.batch_id)
+        for name, res in results.items():
+            wrote[name] = res.rows
             total += res.rows
             batch_max[name] = res.max_landed_at
             until = _later(until, res.max_landed_at)
+        report.tables.extend(wrote.items())
         return StageOutcome(total, until)
 
     def batch_rows(name: str) -> DataFrame:
         return wh.read("raw", name).where(F.col("batch_id") == ctx.batch_id)
 
     def dims_work() -> StageOutcome:
-        total, until = 0, None
+        new_dims, until = {}, None
         for dim, raw, key in (("dim_customers", "customers", "customer_id"),
                               ("dim_products", "products", "product_id")):
             if raw not in frames:
                 continue
-            changes = batch_rows(raw)
-            rows = _dim_rows(changes, dim, ctx)
+            rows = _dim_rows(batch_rows(raw), dim, ctx)
             current = wh.read_optional("curated", dim)
             if current is None:
-                new = latest_per_key(rows.where(F.col(key).isNotNull()), key, "landed_at")
+                new_dims[dim] = latest_per_key(rows.where(F.col(key).isNotNull()), key, "landed_at")
             else:
-                new = merge.scd1_merge(current, rows.select(*current.columns), key)
-            res = wh.replace(new, "curated", dim, ctx.batch_id)
-            total += res.rows
+                new_dims[dim] = merge.scd1_merge(current, rows.select(*current.columns), key)
             until = _later(until, batch_max.get(raw))
-        return StageOutcome(total, until)
+        outcome = _write_all(ctx, StageReport("Load_Dimensions"), "curated", new_dims)
+        return StageOutcome(outcome.rows, until)
 
     def facts_work() -> StageOutcome:
-        total, until = 0, None
         delta = curated.fact_orders(batch_rows("orders"), ctx.batch_id, ctx.run_ts, True)
         current = wh.read_optional("curated", "fact_orders")
         if current is not None:
             _upsert_state["before"] = current
-        new_orders = merge.upsert_by_key(current if current is not None else delta.limit(0), delta, "order_id")
-        res = wh.replace(new_orders, "curated", "fact_orders", ctx.batch_id)
-        total += res.rows
-        until = _later(until, batch_max.get("orders"))
-        for fact, raw, builder in (("fact_order_lines", "order_lines", curated.fact_order_lines),
-                                   ("fact_payments", "payments", curated.fact_payments)):
-            if raw in frames:
-                rows = builder(batch_rows(raw), ctx.batch_id, ctx.run_ts, True).drop("batch_id")
-                res = wh.append_batch(rows, "curated", fact, ctx.batch_id)
-                total += res.rows
-                until = _later(until, res.max_landed_at)
         _upsert_state["delta"] = delta
+        new_orders = merge.upsert_by_key(current if current is not None else delta.limit(0), delta, "order_id")
+        appended = {fact: builder(batch_rows(raw), ctx.batch_id, ctx.run_ts, True).drop("batch_id")
+                    for fact, raw, builder in (("fact_order_lines", "order_lines", curated.fact_order_lines),
+                                               ("fact_payments", "payments", curated.fact_payments))
+                    if raw in frames}
+        with wh.recording_together():
+            tasks = {"fact_orders": lambda: wh.replace(new_orders, "curated", "fact_orders", ctx.batch_id)}
+            tasks.update({fact: (lambda f=fact, d=df: wh.append_batch(d, "curated", f, ctx.batch_id))
+                          for fact, df in appended.items()})
+            results = in_parallel(tasks)
+        total = sum(r.rows for r in results.values())
+        until = _later(batch_max.get("orders"), _later(batch_max.get("order_lines"), batch_max.get("payments")))
         return StageOutcome(total, until)
 
     def gold_work() -> StageOutcome:
@@ -322,18 +342,20 @@ def incremental_increment(ctx: RunContext, frames: dict[str, DataFrame], lower:
         if summary is None or "before" not in _upsert_state:
             new_summary = gold.sales_summary_daily(current_orders, ctx.batch_id, ctx.run_ts)
         else:
-            daily = summary.select("order_date", "total_sales", "total_orders")
-            refreshed, _ = incremental.refresh_gold_period(daily, _upsert_state["before"], _upsert_state["delta"])
+            # Untouched days keep their rows, stamps included; recomputed days
+            # are stamped with this run.
+            refreshed, _ = incremental.refresh_gold_period(summary, _upsert_state["before"], _upsert_state["delta"])
             new_summary = refreshed.withColumns({
-                "date": F.col("order_date"), "batch_id": F.lit(ctx.batch_id),
-                "aggregation_timestamp": F.lit(ctx.run_ts).cast("timestamp_ntz")})
-        res = wh.replace(new_summary, "gold", "sales_summary_daily", ctx.batch_id)
-        total = res.rows
+                "date": F.col("order_date"),
+                "batch_id": F.coalesce(F.col("batch_id"), F.lit(ctx.batch_id)),
+                "aggregation_timestamp": F.coalesce(F.col("aggregation_timestamp"),
+                                                    F.lit(ctx.run_ts).cast("timestamp_ntz"))})
+        tables = {"sales_summary_daily": new_summary}
         if refresh_reports:
             built = gold_tables(wh, ctx.batch_id, ctx.run_ts)
-            for name in ("reporting_sales_wide", "reporting_customer_stats"):
-                total += wh.replace(built[name], "gold", name, ctx.batch_id).rows
-        return StageOutcome(total, batch_max.get("orders"))
+            tables.update({name: built[name] for name in ("reporting_sales_wide", "reporting_customer_stats")})
+        outcome = _write_all(ctx, StageReport("Aggregate_Gold"), "gold", tables)
+        return StageOutcome(outcome.rows, batch_max.get("orders"))
 
     _upsert_state: dict[str, DataFrame] = {}
     audit.run_stage("Extract_Source_to_Raw", "Raw", ctx.batch_id, raw_work)

@@ -16,7 +16,9 @@ same batch again replaces that batch instead of adding it twice.
 
 from __future__ import annotations
 
+import threading
 import uuid
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -62,6 +64,8 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._tables: dict[tuple[str, str], WriteResult] | None = None
+        self._pending: list[tuple] | None = None
+        self._lock = threading.Lock()
 
     def path_exists(self, path: str) -> bool:
         """Whether a file or folder exists, asked of the Hadoop file system."""
@@ -99,9 +103,34 @@ class Warehouse:
 
     def _record(self, zone: str, table: str, result: WriteResult, batch_id: str) -> None:
         row = (zone, table, result.path, batch_id, result.rows, result.max_landed_at, utc_now())
-        literal_row(self.spark, _VERSIONS, row).write.mode("append").parquet(self._versions_path())
-        if self._tables is not None:
-            self._tables[(zone, table)] = result
+        with self._lock:
+            if self._tables is not None:
+                self._tables[(zone, table)] = result
+            if self._pending is not None:
+                self._pending.append(row)
+                return
+        self._append_versions([row])
+
+    def _append_versions(self, rows: list[tuple]) -> None:
+        if not rows:
+            return
+        frame = literal_row(self.spark, _VERSIONS, rows[0])
+        for row in rows[1:]:
+            frame = frame.unionByName(literal_row(self.spark, _VERSIONS, row))
+        frame.coalesce(1).write.mode("append").parquet(self._versions_path())
+
+    @contextmanager
+    def recording_together(self):
+        """Record the versions written inside the block with one append when it
+        ends - also when it ends with an error, so tables already written stay
+        current as they would one by one."""
+        self.info("raw", "")  # load the current locations before writes start
+        self._pending = []
+        try:
+            yield self
+        finally:
+            rows, self._pending = self._pending, None
+            self._append_versions(rows)
 
     # -- reads --------------------------------------------------------------
     def exists(self, zone: str, table: str) -> bool:
