@@ -171,3 +171,17 @@ def test_verify_data_flags_sales_mismatch_only(spark):
     assert checks["product_keys"]["passed"]
     con = duck(folder)
     assert checks["sales_totals"]["right_value"] == con.execute("SELECT sum(total_amount) FROM shop_orders").fetchone()[0]
+
+
+def test_resume_runs_only_the_stages_not_yet_succeeded(spark, scratch):
+    wh = _wh(spark, scratch)
+    src = FrameSources(fixtures.frames(spark))
+    first = stages.RunContext(wh, "b1")
+    stages.extract_to_raw(first, src)
+    stages.load_dimensions(first)
+    again = stages.RunContext(Warehouse(spark, wh.root), "b1")
+    log = {r["process_name"]: r["status"] for r in stages.full_run(again, src, resume=True).collect()}
+    assert set(log.values()) == {"SUCCESS"} and len(log) == 4
+    runs_per_stage = {r["process_name"]: r["count"] for r in
+                      AuditLog(Warehouse(spark, wh.root)).execution_log().groupBy("process_name").count().collect()}
+    assert runs_per_stage == {"Extract_Source_to_Raw": 1, "Load_Dimensions": 1, "Load_Facts": 1, "Aggregate_Gold": 1}
