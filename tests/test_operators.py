@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import random
 from collections import Counter
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests import fixtures
@@ -160,3 +162,19 @@ def test_approximate_reports_stay_within_bounds(spark):
         for q, col in ((0.5, "p50"), (0.95, "p95")):
             ranks = [i + 1 for i, v in enumerate(vals) if v == pct[month][col]]
             assert ranks and min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1
+
+
+def test_csv_scan_renames_drifted_headers_and_rejects_headerless_files(spark, scratch):
+    # Made-up drop file whose key and email headers drifted.
+    cols = ["client_id" if c == "customer_id" else "e_mail" if c == "email" else c for c in CUSTOMERS.columns]
+    with open(f"{scratch}/drift.csv", "w") as f:
+        f.write(",".join(cols) + "\n")
+        f.write("C7,Di,Fox,d@x.test,Lima,LM,Consumer,c7.csv,2024-01-03 00:00:00\n")
+    got = csv_scan(spark, scratch, CUSTOMERS, {"client_id": "customer_id", "e_mail": "email"}).collect()
+    assert [(r["customer_id"], r["email"]) for r in got] == [("C7", "d@x.test")]
+    bare = f"{scratch}/bare"
+    os.makedirs(bare)
+    with open(f"{bare}/x.csv", "w") as f:
+        f.write("C8,Ed,Oak,e@x.test,Rome,RM,Consumer,c8.csv,2024-01-03 00:00:00\n")
+    with pytest.raises(Exception, match="without a header"):
+        csv_scan(spark, bare, CUSTOMERS).collect()

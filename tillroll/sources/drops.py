@@ -47,75 +47,65 @@ def conform(df: DataFrame, spec: SourceSpec | T.StructType, renames: Mapping[str
                      *[F.col(c) for c in extra])
 
 
-def _file_headers(spark: SparkSession, paths: Sequence[str]) -> dict[str, list[str]]:
-    """Header line of every CSV file, read in parallel: the first line of the
-    split starting at byte 0 of each file."""
-    lines = (
-        spark.read.text(list(paths))
-        .select("value", F.col("_metadata.file_path").alias("path"),
-                F.col("_metadata.file_block_start").alias("start"))
-        .where(F.col("start") == 0)
-        .withColumn("_order", F.monotonically_increasing_id())
-        .groupBy("path").agg(F.min_by("value", "_order").alias("header"))
-    )
-    return {r["path"]: r["header"] for r in lines.collect()}
-
-
-def _split_header(line: str) -> list[str]:
-    out, cur, quoted, i = [], [], False, 0
-    while i < len(line):
-        ch = line[i]
-        if quoted:
-            if ch == '"' and i + 1 < len(line) and line[i + 1] == '"':
-                cur.append('"')
-                i += 1
-            elif ch == '"':
-                quoted = False
-            else:
-                cur.append(ch)
-        elif ch == '"':
-            quoted = True
-        elif ch == ",":
-            out.append("".join(cur))
-            cur = []
-        else:
-            cur.append(ch)
-        i += 1
-    out.append("".join(cur))
-    return [c.strip().lstrip("﻿") for c in out]
+# Widest drop file accepted: declared columns plus unknown extra columns.
+MAX_CSV_COLUMNS = 64
 
 
 def csv_scan(spark: SparkSession, path: str | Sequence[str], schema: SourceSpec | T.StructType,
-             renames: Mapping[str, str] | None = None, multi_line: bool = False) -> DataFrame:
+             renames: Mapping[str, str] | None = None, multi_line: bool = False,
+             max_columns: int = MAX_CSV_COLUMNS) -> DataFrame:
     """Read headed CSV files, binding columns by header name in every file.
 
-    Files are grouped by their header line, so files with reordered columns
-    are each read correctly; every group is read as text (an empty field and
-    the null tokens become null) and then cast to the declared types by
-    ``conform``.  Fields are comma separated, text may be double-quoted with
-    inner quotes doubled.  ``multi_line`` allows line breaks inside quoted
-    fields but makes each file a single split.
+    One pass over the data: every line is read as positional text fields
+    with its file path; a file's header line is recognised as the line that
+    carries the names of all required columns, the headers (one small row per
+    file) are broadcast back by file path, and each field is then picked by
+    the position its name has in its own file's header.  Files with reordered
+    or extra columns are therefore each read correctly.  An empty field and
+    the null tokens become null; ``conform`` then renames drifted headers and
+    casts to the declared types.  Fields are comma separated, text may be
+    double-quoted with inner quotes doubled.  ``multi_line`` allows line
+    breaks inside quoted fields but makes each file a single split.
     """
+    spec_schema = schema.schema if isinstance(schema, SourceSpec) else schema
+    required = list(schema.required if isinstance(schema, SourceSpec) else spec_schema.fieldNames())
+    renames = dict(renames or {})
+    # A header may still carry drifted names; recognise it by either spelling.
+    spelled = {name: [name] + [old for old, new in renames.items() if new == name] for name in required}
+    # Declared columns absent from a file read as null for that file's rows;
+    # columns the declared schema does not know are not carried.
     paths = [path] if isinstance(path, str) else list(path)
-    by_header: dict[tuple[str, ...], list[str]] = {}
-    for file_path, header in _file_headers(spark, paths).items():
-        by_header.setdefault(tuple(_split_header(header)), []).append(file_path)
-    if not by_header:
-        raise FileNotFoundError(f"no CSV data under {paths}")
-    parts = []
-    for columns, group in by_header.items():
-        text_schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-        raw = (spark.read.schema(text_schema)
-               .option("header", True).option("enforceSchema", True)
-               .option("quote", '"').option("escape", '"')
-               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-               .option("multiLine", multi_line).option("mode", "FAILFAST")
-               .csv(group))
-        parts.append(raw.select(*[null_if_token(c).alias(c) for c in columns]))
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p, allowMissingColumns=True)
-    return conform(merged, schema, renames)
+    positional = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(max_columns)])
+    lines = (spark.read.schema(positional)
+             .option("header", False).option("quote", '"').option("escape", '"')
+             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+             .option("multiLine", multi_line).option("mode", "PERMISSIVE")
+             .csv(paths)
+             .select(F.array(*[F.col(f"_c{i}") for i in range(max_columns)]).alias("fields"),
+                     F.col("_metadata.file_path").alias("file_path")))
+    cleaned = F.transform("fields", lambda v: F.trim(F.regexp_replace(v, "^\ufeff", "")))
+    is_header = F.lit(True)
+    for names in spelled.values():
+        has = F.lit(False)
+        for n in names:
+            # array_contains is null, not false, when the array holds nulls.
+            has = has | F.coalesce(F.array_contains(cleaned, n), F.lit(False))
+        is_header = is_header & has
+    tagged = lines.withColumn("_is_header", is_header)
+    headers = (tagged.where("_is_header").groupBy("file_path")
+               .agg(F.first(cleaned).alias("header")))
+    rows = tagged.where(~F.col("_is_header")).join(F.broadcast(headers), "file_path", "left")
+    no_header = F.raise_error(F.concat(
+        F.lit("CSV file without a header naming the required columns: "), F.col("file_path")))
+    picked = []
+    for field in spec_schema.fields:
+        spellings = [field.name] + [old for old, new in renames.items() if new == field.name]
+        positions = [F.array_position("header", n) for n in spellings]
+        pos = (F.greatest(*positions) if len(positions) > 1 else positions[0]).cast("int")
+        value = F.when(pos > 0, F.element_at("fields", pos))
+        picked.append(F.when(F.col("header").isNull(), no_header.cast("string"))
+                      .otherwise(null_if_token(value)).alias(field.name))
+    return conform(rows.select(*picked), spec_schema, None, required)
 
 
 def read_declared(df: DataFrame, spec: SourceSpec) -> DataFrame:
