@@ -20,6 +20,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.time import ntz
 from tillroll.jobs.audit_log import AuditLog, StageOutcome
 from tillroll.operators import merge
 from tillroll.operators.dedup import latest_per_key
@@ -101,7 +102,7 @@ def recorded_max_landed(wh: Warehouse, zone: str, tables: Sequence[str]) -> date
 def with_lineage(df: DataFrame, ctx: RunContext) -> DataFrame:
     """Raw lineage columns: ingestion time, batch, source system, source file."""
     return df.withColumns({
-        "ingestion_timestamp": F.lit(ctx.run_ts).cast("timestamp_ntz"),
+        "ingestion_timestamp": ntz(ctx.run_ts),
         "batch_id": F.lit(ctx.batch_id),
         "source_system": F.lit(SOURCE_SYSTEM),
         "source_filename": F.col("file_name"),
@@ -260,7 +261,7 @@ def pending_days(frames: dict[str, DataFrame], since: datetime) -> list[date]:
     """Landing days with rows after the bookmark, in order (one row per day)."""
     days = None
     for df in frames.values():
-        d = df.where(F.col("landed_at") > F.lit(since).cast("timestamp_ntz")) \
+        d = df.where(F.col("landed_at") > ntz(since)) \
             .select(F.to_date("landed_at").alias("day")).distinct()
         days = d if days is None else days.unionByName(d)
     if days is None:
@@ -270,7 +271,7 @@ def pending_days(frames: dict[str, DataFrame], since: datetime) -> list[date]:
 
 def _window(df: DataFrame, lower: datetime, upper: datetime) -> DataFrame:
     ts = F.col("landed_at")
-    return df.where((ts > F.lit(lower).cast("timestamp_ntz")) & (ts < F.lit(upper).cast("timestamp_ntz")))
+    return df.where((ts > ntz(lower)) & (ts < ntz(upper)))
 
 
 def incremental_increment(ctx: RunContext, frames: dict[str, DataFrame], lower: datetime, upper: datetime,
@@ -349,7 +350,7 @@ def incremental_increment(ctx: RunContext, frames: dict[str, DataFrame], lower:
                 "date": F.col("order_date"),
                 "batch_id": F.coalesce(F.col("batch_id"), F.lit(ctx.batch_id)),
                 "aggregation_timestamp": F.coalesce(F.col("aggregation_timestamp"),
-                                                    F.lit(ctx.run_ts).cast("timestamp_ntz"))})
+                                                    ntz(ctx.run_ts))})
         tables = {"sales_summary_daily": new_summary}
         if refresh_reports:
             built = gold_tables(wh, ctx.batch_id, ctx.run_ts)
@@ -369,7 +370,7 @@ def _dim_rows(changes: DataFrame, dim: str, ctx: RunContext) -> DataFrame:
     cols = curated.DIM_CUSTOMER_COLUMNS if dim == "dim_customers" else curated.DIM_PRODUCT_COLUMNS
     stamped = changes.select(*[c for c in cols if c in changes.columns], "landed_at").withColumns({
         "batch_id": F.lit(ctx.batch_id),
-        "transformation_timestamp": F.lit(ctx.run_ts).cast("timestamp_ntz")})
+        "transformation_timestamp": ntz(ctx.run_ts)})
     if dim == "dim_customers":
         stamped = stamped.withColumn("process_name", F.lit("Load_Dimensions"))
         tail = ["batch_id", "process_name", "transformation_timestamp", "landed_at"]

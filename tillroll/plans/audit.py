@@ -13,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.time import ntz
 from tillroll.operators.dedup import latest_per_key
 from tillroll.operators.ordering import top_n
 from tillroll.sources.schemas import STAGES
@@ -79,7 +80,7 @@ def watermark_read(bookmarks: DataFrame) -> DataFrame:
     stages = stage_frame(bookmarks.sparkSession).select("process_name")
     return stages.join(latest, "process_name", "left").select(
         "process_name",
-        F.coalesce(F.col("last_processed_timestamp"), F.lit(INITIAL_BOOKMARK).cast("timestamp_ntz"))
+        F.coalesce(F.col("last_processed_timestamp"), ntz(INITIAL_BOOKMARK))
         .alias("last_processed_timestamp"),
         "last_batch_id",
     )

@@ -13,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.time import ntz
 from tillroll.functions.text import parse_order_time
 from tillroll.operators.dedup import first_per_key
 
@@ -25,7 +26,7 @@ def run_time(ts: datetime | None) -> Column:
     """The run's timestamp as a literal, or the query's local time when not fixed."""
     if ts is None:
         return F.localtimestamp()
-    return F.lit(ts).cast("timestamp_ntz")
+    return ntz(ts)
 
 
 def _present(df: DataFrame, columns: list[str]) -> list[str]:

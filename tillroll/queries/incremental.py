@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.time import ntz
 from tillroll.operators import merge
 from tillroll.operators.dedup import first_per_key, latest_per_key
 from tillroll.plans import audit, incremental
@@ -22,11 +23,11 @@ ORDER_CUTOFF = datetime(2024, 7, 1)
 
 
 def _before(df: DataFrame, cutoff: datetime) -> DataFrame:
-    return df.where(F.col("landed_at") < F.lit(cutoff).cast("timestamp_ntz"))
+    return df.where(F.col("landed_at") < ntz(cutoff))
 
 
 def _from(df: DataFrame, cutoff: datetime) -> DataFrame:
-    return df.where(F.col("landed_at") >= F.lit(cutoff).cast("timestamp_ntz"))
+    return df.where(F.col("landed_at") >= ntz(cutoff))
 
 
 def fact_bookmark(spark: SparkSession, source_dir: str) -> datetime:

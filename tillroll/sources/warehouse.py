@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.functions.time import ntz
+
 ZONES = ["raw", "curated", "gold", "system"]
 
 _VERSIONS = T.StructType([
@@ -46,8 +48,12 @@ def utc_now() -> datetime:
 
 def literal_row(spark: SparkSession, schema: T.StructType, values: tuple) -> DataFrame:
     """A one-row DataFrame of literals in one partition, built on the JVM side."""
-    return spark.range(0, 1, 1, 1).select(
-        *[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(values, schema.fields)])
+    def literal(v, f: T.StructField):
+        if isinstance(v, datetime):
+            return ntz(v).cast(f.dataType).alias(f.name)
+        return F.lit(v).cast(f.dataType).alias(f.name)
+
+    return spark.range(0, 1, 1, 1).select(*[literal(v, f) for v, f in zip(values, schema.fields)])
 
 
 @dataclass

@@ -17,10 +17,12 @@ change per key.  Stream state and progress live in the checkpoint folder.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.time import ntz
 from tillroll.functions.text import parse_order_time
 from tillroll.operators.dedup import latest_per_key
 from tillroll.plans.gold import money_sum
@@ -28,6 +30,9 @@ from tillroll.sources.schemas import ORDERS
 from tillroll.sources.warehouse import Warehouse
 
 
+_EPOCH = datetime(1970, 1, 1)
+
+
 def _run(query_builder, checkpoint_dir: str) -> None:
     query = query_builder.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -103,13 +108,18 @@ def late_daily_sales(orders: DataFrame, lateness: str = "3 days") -> DataFrame:
     """Per order day, emitted once the watermark on order time passes the day;
     rows arriving more than ``lateness`` behind the latest order time seen are
     dropped."""
+    # Watermarks need an instant: the zone-less order time is read as a UTC
+    # instant, so day windows (aligned on UTC days) are exactly wall-clock
+    # days whatever the session time zone.
+    micros = F.timestamp_diff("MICROSECOND", ntz(_EPOCH), F.col("order_time"))
     parsed = (orders.select(parse_order_time("order_date").alias("order_time"), "total_amount")
               .where(F.col("order_time").isNotNull())
-              .withColumn("order_time", F.col("order_time").cast("timestamp")))
-    return (parsed.withWatermark("order_time", lateness)
-            .groupBy(F.window("order_time", "1 day").alias("day"))
+              .select(F.timestamp_micros(micros).alias("event_time"), "total_amount"))
+    day = F.date_from_unix_date(F.floor(F.unix_micros(F.col("day.start")) / 86_400_000_000).cast("int"))
+    return (parsed.withWatermark("event_time", lateness)
+            .groupBy(F.window("event_time", "1 day").alias("day"))
             .agg(money_sum("total_amount").alias("total_sales"), F.count(F.lit(1)).alias("total_orders"))
-            .select(F.to_date(F.col("day.start")).alias("order_date"), "total_sales", "total_orders"))
+            .select(day.alias("order_date"), "total_sales", "total_orders"))
 
 
 # -- runners --------------------------------------------------------------------
