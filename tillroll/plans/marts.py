@@ -55,7 +55,8 @@ def daily_sales_series(sales_summary: DataFrame) -> DataFrame:
     return with_position(sales_summary.select("date", "total_sales"), [F.asc("date")], "day_index")
 
 
-def product_category_performance(fact_order_lines: DataFrame, dim_products: DataFrame) -> DataFrame:
+def product_category_performance(fact_order_lines: DataFrame, dim_products: DataFrame,
+                                 dim_rows: int | None = None) -> DataFrame:
     """Revenue per (category, sub_category) from order lines joined to products.
 
     Lines are pre-aggregated per product before the join, so the join sees one
@@ -63,7 +64,7 @@ def product_category_performance(fact_order_lines: DataFrame, dim_products: Data
     per_product = (fact_order_lines.where(F.col("product_id").isNotNull())
                    .groupBy("product_id").agg(F.sum("line_total").alias("_revenue")))
     joined = join_dimension(per_product, dim_products.select("product_id", "category", "sub_category"),
-                            "product_id", "inner")
+                            "product_id", "inner", dim_rows=dim_rows)
     return joined.groupBy("category", "sub_category").agg(
         F.coalesce(F.sum("_revenue"), F.lit(0)).cast(SUM_MONEY).alias("total_revenue"))
 
@@ -74,13 +75,14 @@ def category_ranking(category_performance: DataFrame) -> DataFrame:
     return with_position(category_performance, order, "revenue_rank")
 
 
-def brand_revenue(fact_order_lines: DataFrame, dim_products: DataFrame) -> DataFrame:
+def brand_revenue(fact_order_lines: DataFrame, dim_products: DataFrame, dim_rows: int | None = None) -> DataFrame:
     """Lines, units and revenue per brand (null brand its own group)."""
     per_product = (fact_order_lines.where(F.col("product_id").isNotNull())
                    .groupBy("product_id")
                    .agg(F.count(F.lit(1)).alias("_lines"), F.sum("quantity").alias("_units"),
                         F.sum("line_total").alias("_revenue")))
-    joined = join_dimension(per_product, dim_products.select("product_id", "brand"), "product_id", "inner")
+    joined = join_dimension(per_product, dim_products.select("product_id", "brand"), "product_id", "inner",
+                            dim_rows=dim_rows)
     return joined.groupBy("brand").agg(
         F.sum("_lines").cast("bigint").alias("lines"),
         F.coalesce(F.sum("_units"), F.lit(0)).cast("bigint").alias("units"),
@@ -124,7 +126,8 @@ def order_status_summary(current: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("orders"), money_sum("total_amount").alias("total_amount")))
 
 
-def monthly_sales_by_state(current_orders_parsed: DataFrame, current_customers: DataFrame) -> DataFrame:
+def monthly_sales_by_state(current_orders_parsed: DataFrame, current_customers: DataFrame,
+                           dim_rows: int | None = None) -> DataFrame:
     """Monthly sales of current orders per customer state (current address).
 
     Orders are first reduced to (month, customer) totals, so the join with
@@ -136,7 +139,7 @@ def monthly_sales_by_state(current_orders_parsed: DataFrame, current_customers:
         .agg(F.count(F.lit(1)).alias("_orders"), F.sum("total_amount").alias("_sales"))
     )
     joined = join_dimension(per_customer, current_customers.select("customer_id", "state"),
-                            "customer_id", "inner")
+                            "customer_id", "inner", dim_rows=dim_rows)
     return joined.groupBy("month", "state").agg(
         F.sum("_orders").cast("bigint").alias("orders"),
         F.coalesce(F.sum("_sales"), F.lit(0)).cast(SUM_MONEY).alias("total_sales"))
@@ -196,7 +199,8 @@ def approx_top_products(order_lines: DataFrame, min_share: float = 0.0075) -> Da
             .select("product_id", F.col("count").alias("approx_lines"), "share"))
 
 
-def returns_by_category(fact_order_lines: DataFrame, dim_products: DataFrame) -> DataFrame:
+def returns_by_category(fact_order_lines: DataFrame, dim_products: DataFrame,
+                        dim_rows: int | None = None) -> DataFrame:
     """Returned lines (negative quantity) per category and sub-category:
     lines, units returned and value returned.  Reduced per product before
     the join, like the revenue marts."""
@@ -204,7 +208,7 @@ def returns_by_category(fact_order_lines: DataFrame, dim_products: DataFrame) ->
     per_product = returns.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("_lines"), F.sum("quantity").alias("_units"), F.sum("line_total").alias("_value"))
     joined = join_dimension(per_product, dim_products.select("product_id", "category", "sub_category"),
-                            "product_id", "inner")
+                            "product_id", "inner", dim_rows=dim_rows)
     return joined.groupBy("category", "sub_category").agg(
         F.sum("_lines").cast("bigint").alias("return_lines"),
         (-F.coalesce(F.sum("_units"), F.lit(0))).cast("bigint").alias("units_returned"),

@@ -12,6 +12,7 @@ from tillroll.jobs import stages
 from tillroll.operators.dedup import first_per_key
 from tillroll.operators.joins import join_dimension, join_with_suffix, select_existing
 from tillroll.plans import curated, gold
+from tillroll.queries.reports import row_bound
 from tillroll.queries.runs import RUN_BATCH_ID, new_warehouse
 from tillroll.queries.sources import REPORT_BATCH_ID, source, sources
 
@@ -80,7 +81,8 @@ def join_products(spark: SparkSession, source_dir: str) -> DataFrame:
     _, lines, _ = _facts(spark, source_dir)
     products = curated.dim_products(source(spark, source_dir, "products"), REPORT_BATCH_ID)
     return join_dimension(lines.select("order_id", "product_id", "line_total"),
-                          products.select("product_id", "product_name", "category"), "product_id", "inner")
+                          products.select("product_id", "product_name", "category"), "product_id", "inner",
+                          dim_rows=row_bound(spark, source_dir, "products"))
 
 
 def join_customers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -88,7 +90,8 @@ def join_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     orders, _, _ = _facts(spark, source_dir)
     customers = curated.dim_customers(source(spark, source_dir, "customers"), REPORT_BATCH_ID)
     return join_dimension(orders.select("order_id", "customer_id", "total_amount"),
-                          customers.select("customer_id", "first_name", "last_name"), "customer_id", "inner")
+                          customers.select("customer_id", "first_name", "last_name"), "customer_id", "inner",
+                          dim_rows=row_bound(spark, source_dir, "customers"))
 
 
 def join_payments_left(spark: SparkSession, source_dir: str) -> DataFrame:

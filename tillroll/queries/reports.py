@@ -27,9 +27,17 @@ def _dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return curated.dim_products(source(spark, source_dir, "products"), REPORT_BATCH_ID)
 
 
+def row_bound(spark: SparkSession, source_dir: str, name: str) -> int:
+    """Rows of a source: a proven upper bound on its dimension (deduplication
+    only removes rows), read from Parquet metadata without computing the
+    dimension."""
+    return source(spark, source_dir, name).count()
+
+
 def _customer_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     return gold.reporting_customer_stats(_fact_orders(spark, source_dir), _dim_customers(spark, source_dir),
-                                         REPORT_BATCH_ID)
+                                         REPORT_BATCH_ID,
+                                         customer_rows=row_bound(spark, source_dir, "customers"))
 
 
 def _current_orders_parsed(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -98,7 +106,9 @@ def reporting_sales_wide(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each order line with its order, product, customer and payments."""
     return gold.reporting_sales_wide(
         _fact_orders(spark, source_dir), fact_order_lines(spark, source_dir), _dim_products(spark, source_dir),
-        _dim_customers(spark, source_dir), fact_payments(spark, source_dir), REPORT_BATCH_ID)
+        _dim_customers(spark, source_dir), fact_payments(spark, source_dir), REPORT_BATCH_ID,
+        product_rows=row_bound(spark, source_dir, "products"),
+        customer_rows=row_bound(spark, source_dir, "customers"))
 
 
 def reporting_customer_stats(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -127,7 +137,8 @@ def daily_sales_series(spark: SparkSession, source_dir: str) -> DataFrame:
 def product_category_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue per product category and sub-category."""
     return marts.product_category_performance(fact_order_lines(spark, source_dir),
-                                              _dim_products(spark, source_dir))
+                                              _dim_products(spark, source_dir),
+                                              row_bound(spark, source_dir, "products"))
 
 
 def category_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -137,7 +148,8 @@ def category_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def brand_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines, units and revenue per brand."""
-    return marts.brand_revenue(fact_order_lines(spark, source_dir), _dim_products(spark, source_dir))
+    return marts.brand_revenue(fact_order_lines(spark, source_dir), _dim_products(spark, source_dir),
+                               row_bound(spark, source_dir, "products"))
 
 
 def customer_churn_recency(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -169,7 +181,8 @@ def monthly_sales_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly sales of current orders per customer state (current address)."""
     customers = source(spark, source_dir, "customers")
     current_customers = latest_per_key(customers.where(F.col("customer_id").isNotNull()), "customer_id")
-    return marts.monthly_sales_by_state(_current_orders_parsed(spark, source_dir), current_customers)
+    return marts.monthly_sales_by_state(_current_orders_parsed(spark, source_dir), current_customers,
+                                        row_bound(spark, source_dir, "customers"))
 
 
 def order_payment_balance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -195,7 +208,8 @@ def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def returns_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Returned lines, units and value per category and sub-category."""
-    return marts.returns_by_category(fact_order_lines(spark, source_dir), _dim_products(spark, source_dir))
+    return marts.returns_by_category(fact_order_lines(spark, source_dir), _dim_products(spark, source_dir),
+                                     row_bound(spark, source_dir, "products"))
 
 
 def repeat_customers_by_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
