@@ -49,11 +49,17 @@ def conform(df: DataFrame, spec: SourceSpec | T.StructType, renames: Mapping[str
 
 # Widest drop file accepted: declared columns plus unknown extra columns.
 MAX_CSV_COLUMNS = 64
+# Headers of at most this many files are broadcast to the scan tasks.
+MAX_BROADCAST_FILES = 200_000
+
+
+FILE_MODIFIED = "file_modified_at"
 
 
 def csv_scan(spark: SparkSession, path: str | Sequence[str], schema: SourceSpec | T.StructType,
              renames: Mapping[str, str] | None = None, multi_line: bool = False,
-             max_columns: int = MAX_CSV_COLUMNS) -> DataFrame:
+             max_columns: int = MAX_CSV_COLUMNS, modified_after: str | None = None,
+             with_file_time: bool = False) -> DataFrame:
     """Read headed CSV files, binding columns by header name in every file.
 
     One pass over the data: every line is read as positional text fields
@@ -66,6 +72,9 @@ def csv_scan(spark: SparkSession, path: str | Sequence[str], schema: SourceSpec
     casts to the declared types.  Fields are comma separated, text may be
     double-quoted with inner quotes doubled.  ``multi_line`` allows line
     breaks inside quoted fields but makes each file a single split.
+    ``modified_after`` (``yyyy-MM-ddTHH:mm:ss`` in the session time zone)
+    lists only files changed after it; ``with_file_time`` adds each file's
+    modification time as ``file_modified_at``.
     """
     spec_schema = schema.schema if isinstance(schema, SourceSpec) else schema
     required = list(schema.required if isinstance(schema, SourceSpec) else spec_schema.fieldNames())
@@ -76,13 +85,16 @@ def csv_scan(spark: SparkSession, path: str | Sequence[str], schema: SourceSpec
     # columns the declared schema does not know are not carried.
     paths = [path] if isinstance(path, str) else list(path)
     positional = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(max_columns)])
-    lines = (spark.read.schema(positional)
-             .option("header", False).option("quote", '"').option("escape", '"')
-             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-             .option("multiLine", multi_line).option("mode", "PERMISSIVE")
-             .csv(paths)
+    reader = (spark.read.schema(positional)
+              .option("header", False).option("quote", '"').option("escape", '"')
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+              .option("multiLine", multi_line).option("mode", "PERMISSIVE"))
+    if modified_after:
+        reader = reader.option("modifiedAfter", modified_after)
+    lines = (reader.csv(paths)
              .select(F.array(*[F.col(f"_c{i}") for i in range(max_columns)]).alias("fields"),
-                     F.col("_metadata.file_path").alias("file_path")))
+                     F.col("_metadata.file_path").alias("file_path"),
+                     F.col("_metadata.file_modification_time").alias(FILE_MODIFIED)))
     cleaned = F.transform("fields", lambda v: F.trim(F.regexp_replace(v, "^\ufeff", "")))
     is_header = F.lit(True)
     for names in spelled.values():
@@ -94,7 +106,11 @@ def csv_scan(spark: SparkSession, path: str | Sequence[str], schema: SourceSpec
     tagged = lines.withColumn("_is_header", is_header)
     headers = (tagged.where("_is_header").groupBy("file_path")
                .agg(F.first(cleaned).alias("header")))
-    rows = tagged.where(~F.col("_is_header")).join(F.broadcast(headers), "file_path", "left")
+    # One header row per file: broadcast when the file count proves it small,
+    # otherwise let the planner shuffle-join the headers in.
+    if len(lines.inputFiles()) <= MAX_BROADCAST_FILES:
+        headers = F.broadcast(headers)
+    rows = tagged.where(~F.col("_is_header")).join(headers, "file_path", "left")
     no_header = F.raise_error(F.concat(
         F.lit("CSV file without a header naming the required columns: "), F.col("file_path")))
     picked = []
@@ -105,6 +121,8 @@ def csv_scan(spark: SparkSession, path: str | Sequence[str], schema: SourceSpec
         value = F.when(pos > 0, F.element_at("fields", pos))
         picked.append(F.when(F.col("header").isNull(), no_header.cast("string"))
                       .otherwise(null_if_token(value)).alias(field.name))
+    if with_file_time:
+        picked.append(F.col(FILE_MODIFIED))
     return conform(rows.select(*picked), spec_schema, None, required)
 
 
