@@ -153,7 +153,9 @@ class Warehouse:
         return None if path is None else self.spark.read.parquet(path)
 
     # -- writes -------------------------------------------------------------
-    def _observed_write(self, df: DataFrame, writer) -> tuple[int, datetime | None]:
+    def _observed_write(self, df: DataFrame, writer, label: str = "") -> tuple[int, datetime | None]:
+        # Named jobs make the event log and stage timings readable per table.
+        self.spark.sparkContext.setJobDescription(label or None)
         metrics = [F.count(F.lit(1)).alias("rows")]
         if "landed_at" in df.columns:
             metrics.append(F.max("landed_at").alias("max_landed_at"))
@@ -166,7 +168,8 @@ class Warehouse:
         """Write ``df`` as the new version of a table; counted during the write."""
         stamp = utc_now().strftime("%Y%m%dT%H%M%S%f")
         path = f"{self.root}/{zone}/{table}/v-{stamp}-{uuid.uuid4().hex[:8]}"
-        rows, max_landed = self._observed_write(df, lambda d: d.write.mode("errorifexists").parquet(path))
+        rows, max_landed = self._observed_write(df, lambda d: d.write.mode("errorifexists").parquet(path),
+                                                f"replace {zone}.{table}")
         result = WriteResult(path, rows, max_landed)
         self._record(zone, table, result, batch_id)
         return result
@@ -180,7 +183,7 @@ class Warehouse:
         rows, max_landed = self._observed_write(
             df.withColumn("batch_id", F.lit(batch_id)),
             lambda d: d.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id").parquet(path))
+            .partitionBy("batch_id").parquet(path), f"append {zone}.{table} batch {batch_id}")
         before = self.info(zone, table)
         latest = max([t for t in (max_landed, before.max_landed_at if before else None) if t], default=None)
         # A replayed batch replaces its partition, so the table total is not
