@@ -223,3 +223,38 @@ def repeat_customers_by_cohort(customer_stats: DataFrame) -> DataFrame:
     return (won.groupBy(F.trunc("first_order", "month").cast("date").alias("cohort_month"))
             .agg(F.count(F.lit(1)).alias("customers"), F.count_if(again).alias("repeat_customers"))
             .withColumn("repeat_rate", F.round(F.col("repeat_customers") / F.col("customers"), 4)))
+
+
+def basket_size_by_month(current_orders_parsed: DataFrame, fact_order_lines: DataFrame) -> DataFrame:
+    """Per month of order time over current orders: orders, their lines and
+    units, lines per order and mean order value.
+
+    Lines are reduced to one row per order before the join, so the join is
+    one-to-one on order_id; orders without lines count with zero lines."""
+    per_order = (fact_order_lines.where(F.col("order_id").isNotNull()).groupBy("order_id")
+                 .agg(F.count(F.lit(1)).alias("_lines"), F.sum("quantity").alias("_units")))
+    orders = current_orders_parsed.where(F.col("order_date").isNotNull()).select(
+        "order_id", F.trunc("order_date", "month").cast("date").alias("month"), "total_amount")
+    joined = orders.join(per_order, "order_id", "left")
+    return joined.groupBy("month").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.coalesce(F.sum("_lines"), F.lit(0)).cast("bigint").alias("lines"),
+        F.coalesce(F.sum("_units"), F.lit(0)).cast("bigint").alias("units"),
+        F.round(F.coalesce(F.sum("_lines"), F.lit(0)) / F.count(F.lit(1)), 4).alias("lines_per_order"),
+        F.avg("total_amount").cast("decimal(22,6)").alias("mean_order_value"))
+
+
+def payment_status_by_month(balance: DataFrame, current_orders_parsed: DataFrame) -> DataFrame:
+    """Per month of order time: current orders that are unpaid (no payment
+    row), underpaid, overpaid or settled, from the payment balance."""
+    months = current_orders_parsed.where(F.col("order_date").isNotNull()).select(
+        "order_id", F.trunc("order_date", "month").cast("date").alias("month"))
+    joined = balance.join(months, "order_id", "inner")
+    has_total = F.col("balance").isNotNull()
+    paid_any = F.col("payments") > 0
+    return joined.groupBy("month").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(~paid_any).alias("unpaid"),
+        F.count_if(paid_any & has_total & (F.col("balance") > 0)).alias("underpaid"),
+        F.count_if(paid_any & has_total & (F.col("balance") < 0)).alias("overpaid"),
+        F.count_if(paid_any & has_total & (F.col("balance") == 0)).alias("settled"))

@@ -215,3 +215,14 @@ def returns_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeat_customers_by_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per month of first order: customers won and how many bought again on a later day."""
     return marts.repeat_customers_by_cohort(_customer_stats(spark, source_dir))
+
+
+def basket_size_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly orders, lines, units, lines per order and mean order value of current orders."""
+    return marts.basket_size_by_month(_current_orders_parsed(spark, source_dir), fact_order_lines(spark, source_dir))
+
+
+def payment_status_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly counts of unpaid, underpaid, overpaid and settled current orders."""
+    balance = order_payment_balance(spark, source_dir)
+    return marts.payment_status_by_month(balance, _current_orders_parsed(spark, source_dir))
