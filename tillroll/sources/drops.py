@@ -76,41 +76,55 @@ def csv_scan(spark: SparkSession, path: str | Sequence[str], schema: SourceSpec
     lists only files changed after it; ``with_file_time`` adds each file's
     modification time as ``file_modified_at``.
     """
-    spec_schema = schema.schema if isinstance(schema, SourceSpec) else schema
-    required = list(schema.required if isinstance(schema, SourceSpec) else spec_schema.fieldNames())
-    renames = dict(renames or {})
-    # A header may still carry drifted names; recognise it by either spelling.
-    spelled = {name: [name] + [old for old, new in renames.items() if new == name] for name in required}
-    # Declared columns absent from a file read as null for that file's rows;
-    # columns the declared schema does not know are not carried.
+    # A header may still carry drifted names; it is recognised by either
+    # spelling.  Declared columns absent from a file read as null for that
+    # file's rows; columns the declared schema does not know are not carried.
     paths = [path] if isinstance(path, str) else list(path)
-    positional = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(max_columns)])
-    reader = (spark.read.schema(positional)
+    reader = (spark.read.schema(positional_schema(max_columns))
               .option("header", False).option("quote", '"').option("escape", '"')
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
               .option("multiLine", multi_line).option("mode", "PERMISSIVE"))
     if modified_after:
         reader = reader.option("modifiedAfter", modified_after)
-    lines = (reader.csv(paths)
-             .select(F.array(*[F.col(f"_c{i}") for i in range(max_columns)]).alias("fields"),
-                     F.col("_metadata.file_path").alias("file_path"),
-                     F.col("_metadata.file_modification_time").alias(FILE_MODIFIED)))
+    lines = positional_lines(reader.csv(paths), max_columns)
+    broadcast_headers = len(lines.inputFiles()) <= MAX_BROADCAST_FILES
+    return bind_by_header(lines, schema, renames, broadcast_headers, with_file_time)
+
+
+def positional_schema(max_columns: int = MAX_CSV_COLUMNS) -> T.StructType:
+    """Every CSV line as up to ``max_columns`` text fields, header lines included."""
+    return T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(max_columns)])
+
+
+def positional_lines(raw: DataFrame, max_columns: int = MAX_CSV_COLUMNS) -> DataFrame:
+    """Positional fields as one array, with the file each line came from."""
+    return raw.select(F.array(*[F.col(f"_c{i}") for i in range(max_columns)]).alias("fields"),
+                      F.col("_metadata.file_path").alias("file_path"),
+                      F.col("_metadata.file_modification_time").alias(FILE_MODIFIED))
+
+
+def bind_by_header(lines: DataFrame, schema: SourceSpec | T.StructType, renames: Mapping[str, str] | None = None,
+                   broadcast_headers: bool = True, with_file_time: bool = False) -> DataFrame:
+    """Turn positional lines (``positional_lines``) into declared columns,
+    picking each field by the position its name has in its own file's
+    header line; see ``csv_scan``."""
+    spec_schema = schema.schema if isinstance(schema, SourceSpec) else schema
+    required = list(schema.required if isinstance(schema, SourceSpec) else spec_schema.fieldNames())
+    renames = dict(renames or {})
     cleaned = F.transform("fields", lambda v: F.trim(F.regexp_replace(v, "^\ufeff", "")))
     is_header = F.lit(True)
-    for names in spelled.values():
+    for name in required:
         has = F.lit(False)
-        for n in names:
+        for n in [name] + [old for old, new in renames.items() if new == name]:
             # array_contains is null, not false, when the array holds nulls.
             has = has | F.coalesce(F.array_contains(cleaned, n), F.lit(False))
         is_header = is_header & has
     tagged = lines.withColumn("_is_header", is_header)
-    headers = (tagged.where("_is_header").groupBy("file_path")
-               .agg(F.first(cleaned).alias("header")))
+    headers = tagged.where("_is_header").groupBy("file_path").agg(F.first(cleaned).alias("header"))
     # One header row per file: broadcast when the file count proves it small,
     # otherwise let the planner shuffle-join the headers in.
-    if len(lines.inputFiles()) <= MAX_BROADCAST_FILES:
-        headers = F.broadcast(headers)
-    rows = tagged.where(~F.col("_is_header")).join(headers, "file_path", "left")
+    rows = tagged.where(~F.col("_is_header")).join(F.broadcast(headers) if broadcast_headers else headers,
+                                                   "file_path", "left")
     no_header = F.raise_error(F.concat(
         F.lit("CSV file without a header naming the required columns: "), F.col("file_path")))
     picked = []
