@@ -39,8 +39,3 @@ def latest_per_key(df: DataFrame, keys: Sequence[str] | str, order_col: str = "l
                    columns: Sequence[str] | None = None) -> DataFrame:
     """One row per key: the one with the greatest ``order_col`` (latest delivered)."""
     return _pick(df, [keys] if isinstance(keys, str) else keys, order_col, F.max, columns)
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Exact copies once; all columns compared, nulls equal to nulls."""
-    return df.distinct()

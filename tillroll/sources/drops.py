@@ -140,11 +140,6 @@ def bind_by_header(lines: DataFrame, schema: SourceSpec | T.StructType, renames:
     return conform(rows.select(*picked), spec_schema, None, required)
 
 
-def read_declared(df: DataFrame, spec: SourceSpec) -> DataFrame:
-    """A source table already in typed form (e.g. Parquet), conformed to its spec."""
-    return conform(df, spec)
-
-
 @dataclass(frozen=True)
 class SourceSet:
     """The five sales sources under one root folder.
