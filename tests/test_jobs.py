@@ -185,3 +185,28 @@ def test_resume_runs_only_the_stages_not_yet_succeeded(spark, scratch):
     runs_per_stage = {r["process_name"]: r["count"] for r in
                       AuditLog(Warehouse(spark, wh.root)).execution_log().groupBy("process_name").count().collect()}
     assert runs_per_stage == {"Extract_Source_to_Raw": 1, "Load_Dimensions": 1, "Load_Facts": 1, "Aggregate_Gold": 1}
+
+
+def test_incremental_recovers_after_a_run_failed_before_gold(spark, scratch, monkeypatch):
+    wh = _wh(spark, scratch)
+    src = FrameSources(fixtures.frames(spark))
+    real_full, real_refresh = stages.gold.sales_summary_daily, stages.incremental.refresh_gold_period
+    calls = {"n": 0}
+
+    def failing_on_third_run(fn):
+        def wrapped(*args, **kwargs):
+            calls["n"] += 1
+            if calls["n"] == 3:
+                raise RuntimeError("Gold unavailable")
+            return fn(*args, **kwargs)
+        return wrapped
+
+    monkeypatch.setattr(stages.gold, "sales_summary_daily", failing_on_third_run(real_full))
+    monkeypatch.setattr(stages.incremental, "refresh_gold_period", failing_on_third_run(real_refresh))
+    with pytest.raises(RuntimeError, match="Gold unavailable"):
+        stages.incremental_run(spark, src, wh, days_per_run=1, refresh_reports=False)
+    monkeypatch.setattr(stages.gold, "sales_summary_daily", real_full)
+    monkeypatch.setattr(stages.incremental, "refresh_gold_period", real_refresh)
+    summary = stages.incremental_run(spark, src, Warehouse(spark, wh.root), days_per_run=1)
+    got = {r["order_date"]: (r["total_sales"], r["total_orders"]) for r in summary.collect()}
+    assert got == _expected_current_summary(fixtures.ORDER_ROWS)

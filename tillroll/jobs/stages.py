@@ -322,6 +322,7 @@ def incremental_increment(ctx: RunContext, frames: dict[str, DataFrame], lower:
         current = wh.read_optional("curated", "fact_orders")
         if current is not None:
             _upsert_state["before"] = current
+            _upsert_state["before_batch"] = wh.info("curated", "fact_orders").batch_id
         _upsert_state["delta"] = delta
         new_orders = merge.upsert_by_key(current if current is not None else delta.limit(0), delta, "order_id")
         appended = {fact: builder(batch_rows(raw), ctx.batch_id, ctx.run_ts, True).drop("batch_id")
@@ -340,7 +341,13 @@ def incremental_increment(ctx: RunContext, frames: dict[str, DataFrame], lower:
     def gold_work() -> StageOutcome:
         current_orders = wh.read("curated", "fact_orders")
         summary = wh.read_optional("gold", "sales_summary_daily")
-        if summary is None or "before" not in _upsert_state:
+        summary_info = wh.info("gold", "sales_summary_daily")
+        # The summary can be refreshed by period only if it was built from the
+        # very fact_orders version this run merged into; after an earlier run
+        # failed between its fact and Gold stages it is recomputed in full.
+        in_step = (summary_info is not None and "before" in _upsert_state
+                   and summary_info.batch_id == _upsert_state.get("before_batch"))
+        if summary is None or not in_step:
             new_summary = gold.sales_summary_daily(current_orders, ctx.batch_id, ctx.run_ts)
         else:
             # Untouched days keep their rows, stamps included; recomputed days

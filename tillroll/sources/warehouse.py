@@ -61,6 +61,7 @@ class WriteResult:
     path: str
     rows: int | None
     max_landed_at: datetime | None
+    batch_id: str | None = None
 
 
 class Warehouse:
@@ -103,7 +104,8 @@ class Warehouse:
         """Location, row count and greatest landing time of a table's current
         version, as recorded when it was written (no scan)."""
         if self._tables is None:
-            self._tables = {(r["zone"], r["table_name"]): WriteResult(r["path"], r["rows"], r["max_landed_at"])
+            self._tables = {(r["zone"], r["table_name"]): WriteResult(r["path"], r["rows"], r["max_landed_at"],
+                                                                      r["batch_id"])
                             for r in self.versions().collect()}
         return self._tables.get((zone, table))
 
@@ -111,7 +113,7 @@ class Warehouse:
         row = (zone, table, result.path, batch_id, result.rows, result.max_landed_at, utc_now())
         with self._lock:
             if self._tables is not None:
-                self._tables[(zone, table)] = result
+                self._tables[(zone, table)] = WriteResult(result.path, result.rows, result.max_landed_at, batch_id)
             if self._pending is not None:
                 self._pending.append(row)
                 return
