@@ -210,3 +210,27 @@ def test_incremental_recovers_after_a_run_failed_before_gold(spark, scratch, mon
     summary = stages.incremental_run(spark, src, Warehouse(spark, wh.root), days_per_run=1)
     got = {r["order_date"]: (r["total_sales"], r["total_orders"]) for r in summary.collect()}
     assert got == _expected_current_summary(fixtures.ORDER_ROWS)
+
+
+def test_incremental_recovers_after_a_run_failed_in_the_fact_stage(spark, scratch, monkeypatch):
+    wh = _wh(spark, scratch)
+    src = FrameSources(fixtures.frames(spark))
+    real = stages.merge.upsert_by_key
+    calls = {"n": 0}
+
+    def fails_on_third_run(*args, **kwargs):
+        calls["n"] += 1
+        if calls["n"] == 3:
+            raise RuntimeError("facts unavailable")
+        return real(*args, **kwargs)
+
+    monkeypatch.setattr(stages.merge, "upsert_by_key", fails_on_third_run)
+    with pytest.raises(RuntimeError, match="facts unavailable"):
+        stages.incremental_run(spark, src, wh, days_per_run=1, refresh_reports=False)
+    monkeypatch.setattr(stages.merge, "upsert_by_key", real)
+    summary = stages.incremental_run(spark, src, Warehouse(spark, wh.root), days_per_run=1)
+    got = {r["order_date"]: (r["total_sales"], r["total_orders"]) for r in summary.collect()}
+    assert got == _expected_current_summary(fixtures.ORDER_ROWS)
+    final = Warehouse(spark, wh.root)
+    assert final.read("curated", "fact_order_lines").count() == len(fixtures.LINE_ROWS)
+    assert final.read("curated", "fact_orders").count() == 6

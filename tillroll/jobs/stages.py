@@ -298,8 +298,12 @@ def incremental_increment(ctx: RunContext, frames: dict[str, DataFrame], lower:
         report.tables.extend(wrote.items())
         return StageOutcome(total, until)
 
-    def batch_rows(name: str) -> DataFrame:
-        return wh.read("raw", name).where(F.col("batch_id") == ctx.batch_id)
+    def pending_rows(name: str, process: str) -> DataFrame:
+        """Raw rows the stage has not merged yet: landed after its own bookmark
+        (so rows of an earlier run that stopped before this stage are picked
+        up too) and before this run's end."""
+        ts = F.col("landed_at")
+        return wh.read("raw", name).where((ts > ntz(audit.bookmark(process))) & (ts < ntz(upper)))
 
     def dims_work() -> StageOutcome:
         new_dims, until = {}, None
@@ -307,7 +311,7 @@ def incremental_increment(ctx: RunContext, frames: dict[str, DataFrame], lower:
                               ("dim_products", "products", "product_id")):
             if raw not in frames:
                 continue
-            rows = _dim_rows(batch_rows(raw), dim, ctx)
+            rows = _dim_rows(pending_rows(raw, "Load_Dimensions"), dim, ctx)
             current = wh.read_optional("curated", dim)
             if current is None:
                 new_dims[dim] = latest_per_key(rows.where(F.col(key).isNotNull()), key, "landed_at")
@@ -318,20 +322,25 @@ def incremental_increment(ctx: RunContext, frames: dict[str, DataFrame], lower:
         return StageOutcome(outcome.rows, until)
 
     def facts_work() -> StageOutcome:
-        delta = curated.fact_orders(batch_rows("orders"), ctx.batch_id, ctx.run_ts, True)
+        delta = curated.fact_orders(pending_rows("orders", "Load_Facts"), ctx.batch_id, ctx.run_ts, True)
         current = wh.read_optional("curated", "fact_orders")
         if current is not None:
             _upsert_state["before"] = current
             _upsert_state["before_batch"] = wh.info("curated", "fact_orders").batch_id
         _upsert_state["delta"] = delta
         new_orders = merge.upsert_by_key(current if current is not None else delta.limit(0), delta, "order_id")
-        appended = {fact: builder(batch_rows(raw), ctx.batch_id, ctx.run_ts, True).drop("batch_id")
-                    for fact, raw, builder in (("fact_order_lines", "order_lines", curated.fact_order_lines),
-                                               ("fact_payments", "payments", curated.fact_payments))
-                    if raw in frames}
+        # Lines and payments keep the Raw batch they landed in as their
+        # partition, so re-running a batch replaces rather than repeats them.
+        appended = {}
+        for fact, raw, builder in (("fact_order_lines", "order_lines", curated.fact_order_lines),
+                                   ("fact_payments", "payments", curated.fact_payments)):
+            if raw in frames:
+                rows = pending_rows(raw, "Load_Facts").withColumnRenamed("batch_id", "landed_batch")
+                appended[fact] = (builder(rows, ctx.batch_id, ctx.run_ts, True, carry=("landed_batch",))
+                                  .drop("batch_id").withColumnRenamed("landed_batch", "batch_id"))
         with wh.recording_together():
             tasks = {"fact_orders": lambda: wh.replace(new_orders, "curated", "fact_orders", ctx.batch_id)}
-            tasks.update({fact: (lambda f=fact, d=df: wh.append_batch(d, "curated", f, ctx.batch_id))
+            tasks.update({fact: (lambda f=fact, d=df: wh.append_batches(d, "curated", f, ctx.batch_id))
                           for fact, df in appended.items()})
             results = in_parallel(tasks)
         total = sum(r.rows for r in results.values())

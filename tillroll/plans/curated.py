@@ -75,14 +75,16 @@ def fact_orders(orders: DataFrame, batch_id: str, run_ts: datetime | None = None
 
 
 def fact_order_lines(lines: DataFrame, batch_id: str, run_ts: datetime | None = None,
-                     stamp_time: bool = False) -> DataFrame:
-    """Every order line row unchanged, stamped with the batch."""
+                     stamp_time: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Every order line row unchanged, stamped with the batch (``carry``
+    names extra input columns to keep)."""
     cols = _present(lines, ["order_id", "product_id", "quantity", "line_total", "file_name", "landed_at"])
-    return _stamp(lines.select(*cols), batch_id, run_ts, stamp_time)
+    return _stamp(lines.select(*cols, *carry), batch_id, run_ts, stamp_time)
 
 
 def fact_payments(payments: DataFrame, batch_id: str, run_ts: datetime | None = None,
-                  stamp_time: bool = False) -> DataFrame:
-    """Every payment row unchanged (amount kept as raw text), stamped with the batch."""
+                  stamp_time: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Every payment row unchanged (amount kept as raw text), stamped with the
+    batch (``carry`` names extra input columns to keep)."""
     cols = _present(payments, ["order_id", "payment_method", "payment_amount", "file_name", "landed_at"])
-    return _stamp(payments.select(*cols), batch_id, run_ts, stamp_time)
+    return _stamp(payments.select(*cols, *carry), batch_id, run_ts, stamp_time)

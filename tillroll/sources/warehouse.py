@@ -181,16 +181,21 @@ class Warehouse:
 
         Writing the same batch again replaces that partition (dynamic
         partition overwrite), so a replayed batch adds nothing."""
+        return self.append_batches(df.withColumn("batch_id", F.lit(batch_id)), zone, table, batch_id)
+
+    def append_batches(self, df: DataFrame, zone: str, table: str, label: str) -> WriteResult:
+        """Write rows that carry their own ``batch_id`` into an append-only
+        table, replacing exactly the batch partitions they belong to."""
         path = f"{self.root}/{zone}/{table}/log"
         rows, max_landed = self._observed_write(
-            df.withColumn("batch_id", F.lit(batch_id)),
+            df,
             lambda d: d.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id").parquet(path), f"append {zone}.{table} batch {batch_id}")
+            .partitionBy("batch_id").parquet(path), f"append {zone}.{table} {label}")
         before = self.info(zone, table)
         latest = max([t for t in (max_landed, before.max_landed_at if before else None) if t], default=None)
         # A replayed batch replaces its partition, so the table total is not
         # known without a count; it is recorded as unknown.
-        self._record(zone, table, WriteResult(path, None, latest), batch_id)
+        self._record(zone, table, WriteResult(path, None, latest), label)
         return WriteResult(path, rows, max_landed)
 
     def append_rows(self, df: DataFrame, zone: str, table: str) -> None:
