@@ -234,3 +234,13 @@ def test_incremental_recovers_after_a_run_failed_in_the_fact_stage(spark, scratc
     final = Warehouse(spark, wh.root)
     assert final.read("curated", "fact_order_lines").count() == len(fixtures.LINE_ROWS)
     assert final.read("curated", "fact_orders").count() == 6
+
+
+def test_system_zone_views_for_sql(spark, scratch):
+    wh = _wh(spark, scratch)
+    stages.full_run(stages.RunContext(wh, "v1"), FrameSources(fixtures.frames(spark)))
+    names = AuditLog(Warehouse(spark, wh.root)).register_views()
+    assert set(names) == {"stage_events", "bookmarks", "pipeline_execution_log", "pipeline_watermark"}
+    rows = spark.sql("SELECT status, count(*) AS n FROM pipeline_execution_log GROUP BY status").collect()
+    assert [(r["status"], r["n"]) for r in rows] == [("SUCCESS", 4)]
+    assert spark.sql("SELECT count(*) FROM stage_events").first()[0] == 8

@@ -51,6 +51,19 @@ class AuditLog:
         """Current bookmark per stage (the pipeline_watermark view)."""
         return watermark_read(self.bookmark_history())
 
+    def register_views(self) -> list[str]:
+        """Expose the System zone for ad-hoc SQL: the raw ledger tables and
+        their folded views, as temporary views named after them."""
+        views = {
+            "stage_events": self.events(),
+            "bookmarks": self.bookmark_history(),
+            "pipeline_execution_log": self.execution_log(),
+            "pipeline_watermark": self.bookmarks(),
+        }
+        for name, df in views.items():
+            df.createOrReplaceTempView(name)
+        return list(views)
+
     def _event(self, execution_id: str, batch_id: str, process: str, layer: str, status: str,
                rows: int | None, error: str | None) -> None:
         row = (execution_id, batch_id, process, layer, status, utc_now(), rows, error)
