@@ -17,6 +17,7 @@ from tillroll.operators.dedup import first_per_key, latest_per_key
 from tillroll.operators.joins import hot_keys, join_dimension, join_with_suffix, select_existing
 from tillroll.operators.merge import append_new, scd1_merge, upsert_by_key
 from tillroll.operators.ordering import top_n, with_position
+from tillroll.plans import curated, gold
 from tillroll.queries import reports
 from tillroll.sources.drops import csv_scan
 from tillroll.sources.schemas import CUSTOMERS
@@ -178,3 +179,20 @@ def test_csv_scan_renames_drifted_headers_and_rejects_headerless_files(spark, sc
         f.write("C8,Ed,Oak,e@x.test,Rome,RM,Consumer,c8.csv,2024-01-03 00:00:00\n")
     with pytest.raises(Exception, match="without a header"):
         csv_scan(spark, bare, CUSTOMERS).collect()
+
+
+def test_wide_table_is_the_same_when_customers_are_shuffled_and_salted(spark):
+    frames = fixtures.frames(spark)
+    facts = curated.fact_orders(frames["orders"], "b")
+    lines = curated.fact_order_lines(frames["order_lines"], "b")
+    payments = curated.fact_payments(frames["payments"], "b")
+    products = curated.dim_products(frames["products"], "b")
+    customers = curated.dim_customers(frames["customers"], "b")
+    args = (facts, lines, products, customers, payments, "b")
+    plain = gold.reporting_sales_wide(*args).drop("aggregation_timestamp")
+    # Claim the dimensions are huge so neither is broadcast, and treat any
+    # customer with two or more orders as hot.
+    salted = gold.reporting_sales_wide(*args, hot_customer_rows=2, product_rows=10**9,
+                                       customer_rows=10**9).drop("aggregation_timestamp")
+    assert sorted(map(str, salted.collect())) == sorted(map(str, plain.collect()))
+    assert plain.count() > 0
