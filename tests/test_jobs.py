@@ -244,3 +244,16 @@ def test_system_zone_views_for_sql(spark, scratch):
     rows = spark.sql("SELECT status, count(*) AS n FROM pipeline_execution_log GROUP BY status").collect()
     assert [(r["status"], r["n"]) for r in rows] == [("SUCCESS", 4)]
     assert spark.sql("SELECT count(*) FROM stage_events").first()[0] == 8
+
+
+def test_every_zone_table_is_queryable_by_name(spark, scratch):
+    wh = _wh(spark, scratch)
+    stages.full_run(stages.RunContext(wh, "z1"), FrameSources(fixtures.frames(spark)))
+    names = set(Warehouse(spark, wh.root).register_views())
+    assert {"customers", "orders", "dim_customers", "fact_orders", "sales_summary_daily",
+            "reporting_sales_wide", "reporting_customer_stats"} <= names
+    row = spark.sql("""
+        SELECT (SELECT sum(total_sales) FROM sales_summary_daily) AS gold,
+               (SELECT sum(total_amount) FROM fact_orders WHERE order_date IS NOT NULL) AS curated
+    """).first()
+    assert row["gold"] == row["curated"]
