@@ -72,7 +72,11 @@ class AuditLog:
     def bookmark(self, process: str) -> datetime:
         """Current bookmark of a stage (read once, then kept by this object)."""
         if self._current is None:
-            self._current = {r["process_name"]: r["last_processed_timestamp"] for r in self.bookmarks().collect()}
+            if not self.wh.path_exists(f"{self.wh.root}/system/bookmarks"):
+                self._current = {}
+            else:
+                self._current = {r["process_name"]: r["last_processed_timestamp"]
+                                 for r in self.bookmarks().collect()}
         return self._current.get(process) or INITIAL_BOOKMARK
 
     def advance_bookmark(self, process: str, until: datetime | None, batch_id: str) -> None:

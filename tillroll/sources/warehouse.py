@@ -104,9 +104,12 @@ class Warehouse:
         """Location, row count and greatest landing time of a table's current
         version, as recorded when it was written (no scan)."""
         if self._tables is None:
-            self._tables = {(r["zone"], r["table_name"]): WriteResult(r["path"], r["rows"], r["max_landed_at"],
-                                                                      r["batch_id"])
-                            for r in self.versions().collect()}
+            if not self.path_exists(self._versions_path()):
+                self._tables = {}
+            else:
+                self._tables = {(r["zone"], r["table_name"]): WriteResult(r["path"], r["rows"],
+                                                                          r["max_landed_at"], r["batch_id"])
+                                for r in self.versions().collect()}
         return self._tables.get((zone, table))
 
     def _record(self, zone: str, table: str, result: WriteResult, batch_id: str) -> None:
@@ -125,6 +128,7 @@ class Warehouse:
         frame = literal_row(self.spark, _VERSIONS, rows[0])
         for row in rows[1:]:
             frame = frame.unionByName(literal_row(self.spark, _VERSIONS, row))
+        self.spark.sparkContext.setJobDescription("record table versions")
         frame.coalesce(1).write.mode("append").parquet(self._versions_path())
 
     @contextmanager
@@ -200,6 +204,7 @@ class Warehouse:
 
     def append_rows(self, df: DataFrame, zone: str, table: str) -> None:
         """Append small bookkeeping rows (events, bookmarks) to a fixed folder."""
+        self.spark.sparkContext.setJobDescription(f"append {zone}.{table}")
         df.coalesce(1).write.mode("append").parquet(f"{self.root}/{zone}/{table}")
 
     def read_rows(self, zone: str, table: str, schema: T.StructType) -> DataFrame:
