@@ -25,11 +25,15 @@ def _texts(spark, tables):
     return [r.text for r in spark.read.parquet(f"{tables}/documents.parquet").select("text").limit(150).collect()]
 
 
-def test_same_ids_as_the_library(spark, tables):
+def test_same_ids_as_the_library(spark, tables, monkeypatch):
+    monkeypatch.setattr(encoding, "REMEMBERED_PIECES", 3000)
     texts = ODD_TEXTS + _texts(spark, tables)
     encoder = encoding.Encoder(encoding.read_vocabulary(VOCABULARY))
+    expected = _plain(texts)
     for _ in range(2):
-        assert [np.frombuffer(ids, np.int32).tolist() for ids in encoder.encode(texts)] == _plain(texts)
+        for start in range(0, len(texts), 20):
+            found = encoder.encode(texts[start:start + 20])
+            assert [np.frombuffer(ids, np.int32).tolist() for ids in found] == expected[start:start + 20]
 
 
 def test_token_table_round_trip(spark, scratch_path):

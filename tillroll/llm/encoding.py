@@ -12,8 +12,10 @@ import re
 
 import numpy as np
 
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 250_000
 _JOINED_PIECES = 2000
+#: A word of Latin letters, perhaps with a comma or full stop: letters are one unit to the vocabulary, the mark another.
+_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ɏ]+)([.,]?)")
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 #: White space other than blank and newline, as Unicode and Python count it.
 _RARE_SPACE = ("\t\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005"
@@ -32,44 +34,73 @@ class Encoder:
     """Encodes whole texts with a byte-level BPE vocabulary given as the text of its JSON file."""
 
     def __init__(self, vocabulary: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_str(vocabulary)
+        #: For plain words alone, which need no search for where units begin.
+        self._words = Tokenizer.from_str(vocabulary)
+        self._words.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.Split(" ", "merged_with_next"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        self._marks = {mark: self._encode([mark])[0].tobytes() if mark else b"" for mark in ("", ",", ".")}
         size = self._tokenizer.get_vocab_size()
         self.byte_lengths = np.array([len(self._tokenizer.id_to_token(i) or "") for i in range(size)])
         self._first: dict[str, bytes] = {}
         self._later: dict[str, bytes] = {}
+        self._before: dict[str, bytes] = {}
+        self._again: set[str] = set()
 
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.int32) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, texts: list[str], tokenizer=None) -> list[np.ndarray]:
+        encoded = (tokenizer or self._tokenizer).encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, np.int32) for e in encoded]
 
-    def _learn(self, missing: list[str]) -> None:
+    def _encode_joined(self, pieces: list[str], tokenizer=None) -> dict[str, bytes]:
         """Encode pieces that follow a blank, many in one text, and cut the ids by their byte lengths."""
-        alone = [piece for piece in missing if not piece or piece[-1].isspace()]
-        for piece, ids in zip(alone, self._encode([" " + piece for piece in alone]), strict=True):
-            self._later[piece] = ids.tobytes()
-        joined = [piece for piece in missing if piece and not piece[-1].isspace()]
-        lots = [joined[k:k + _JOINED_PIECES] for k in range(0, len(joined), _JOINED_PIECES)]
-        for lot, ids in zip(lots, self._encode([" " + " ".join(lot) for lot in lots]), strict=True):
+        lots, found = [pieces[k:k + _JOINED_PIECES] for k in range(0, len(pieces), _JOINED_PIECES)], {}
+        for lot, ids in zip(lots, self._encode([" " + " ".join(lot) for lot in lots], tokenizer), strict=True):
             ends = np.cumsum([len(piece.encode()) + 1 for piece in lot])
             cuts = np.searchsorted(np.cumsum(self.byte_lengths[ids]), ends, side="left") + 1
             data, start = ids.tobytes(), 0
             for piece, end in zip(lot, (cuts * 4).tolist(), strict=True):
-                self._later[piece] = data[start:end]
+                found[piece] = data[start:end]
                 start = end
+        return found
+
+    def _learn(self, missing: set[str]) -> None:
+        back = missing & self._before.keys()
+        self._again |= back
+        self._later.update((piece, self._before[piece]) for piece in back)
+        words, joined, alone = {}, [], []
+        for piece in missing - back:
+            if word := _WORD.fullmatch(piece):
+                words[piece] = word.groups()
+            elif piece and not piece[-1].isspace():
+                joined.append(piece)
+            else:
+                alone.append(piece)
+        self._later.update((piece, ids.tobytes()) for piece, ids in zip(alone, self._encode([" " + p for p in alone]), strict=True))
+        self._later.update(self._encode_joined(joined))
+        plain = {letters for letters, _ in words.values()}
+        known = {letters: self._later[letters] for letters in plain & self._later.keys()}
+        known |= self._encode_joined(list(plain - known.keys()), self._words)
+        self._later.update((piece, known[letters] + self._marks[mark]) for piece, (letters, mark) in words.items())
+
+    def _forget(self) -> None:
+        """Keep what came back since the last time, and the rest until the next time."""
+        self._before, self._later = self._later, {piece: self._later[piece] for piece in self._again}
+        self._again = set()
+        self._first.clear()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers; a null text has none."""
         if len(self._later) > REMEMBERED_PIECES:
-            self._later.clear()
-            self._first.clear()
+            self._forget()
         parts = [pieces(text) if text else [] for text in texts]
         firsts = list({p[0] for p in parts if p} - self._first.keys())
         self._first.update((piece, ids.tobytes()) for piece, ids in zip(firsts, self._encode(firsts), strict=True))
         known, missing = self._later, set()
         for part in parts:
             missing.update(part[1:])
-        self._learn(list(missing - known.keys()))
+        self._learn(missing - known.keys())
         return [b"".join([self._first[p[0]], *map(known.__getitem__, p[1:])]) if p else b"" for p in parts]
 
 

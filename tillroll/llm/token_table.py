@@ -20,6 +20,7 @@ from tillroll.llm.textarrays import text_blocks
 SCHEMA = "doc_id long, n_tokens int, tokens array<int>, shard int"
 LAYOUT = {
     "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
     "parquet.writer.version": "PARQUET_2_0",
     "parquet.enable.dictionary": "false",
     "parquet.enable.dictionary#tokens.list.element": "true",
