@@ -257,3 +257,61 @@ def test_every_zone_table_is_queryable_by_name(spark, scratch):
                (SELECT sum(total_amount) FROM fact_orders WHERE order_date IS NOT NULL) AS curated
     """).first()
     assert row["gold"] == row["curated"]
+
+
+def _raw_and_fact_rows(wh):
+    wh = Warehouse(wh.spark, wh.root)
+    return {name: wh.read(zone, name).count() for zone, name in [
+        *[("raw", n) for n in ("customers", "products", "orders", "order_lines", "payments")],
+        ("curated", "fact_order_lines"), ("curated", "fact_payments")]}
+
+
+def _all_rows():
+    return {"customers": len(fixtures.CUSTOMER_ROWS), "products": len(fixtures.PRODUCT_ROWS), "orders": len(fixtures.ORDER_ROWS),
+            "order_lines": len(fixtures.LINE_ROWS), "payments": len(fixtures.PAYMENT_ROWS),
+            "fact_order_lines": len(fixtures.LINE_ROWS), "fact_payments": len(fixtures.PAYMENT_ROWS)}
+
+
+def _landed_before(spark, end):
+    return FrameSources({n: df.where(F.col("landed_at") < F.lit(end).cast("timestamp_ntz"))
+                         for n, df in fixtures.frames(spark).items()})
+
+
+def test_incremental_run_after_a_full_load_keeps_every_row(spark, scratch):
+    wh = _wh(spark, scratch)
+    stages.full_run(stages.RunContext(wh, "2024-01-02"), _landed_before(spark, "2024-01-03 00:00:00"))
+    stages.incremental_run(spark, FrameSources(fixtures.frames(spark)), Warehouse(spark, wh.root))
+    assert _raw_and_fact_rows(wh) == _all_rows()
+    wide = Warehouse(spark, wh.root).read("gold", "reporting_sales_wide")
+    assert {r["order_id"] for r in wide.collect()} >= {"O1", "O2"}
+
+
+def test_two_incremental_runs_on_one_landing_day(spark, scratch):
+    wh = _wh(spark, scratch)
+    for end in ("2024-01-01 11:30:00", "2024-01-01 12:30:00", "2024-01-09 00:00:00"):
+        stages.incremental_run(spark, _landed_before(spark, end), Warehouse(spark, wh.root))
+    assert _raw_and_fact_rows(wh) == _all_rows()
+
+
+def test_fact_delta_leaves_lines_and_payments_to_the_next_run(spark, scratch):
+    wh = _wh(spark, scratch)
+    stages.incremental_run(spark, _landed_before(spark, "2024-01-02 00:00:00"), wh)
+    stages.load_fact_delta(stages.RunContext(Warehouse(spark, wh.root), "d1"), fixtures.frames(spark)["orders"])
+    stages.incremental_run(spark, FrameSources(fixtures.frames(spark)), Warehouse(spark, wh.root))
+    assert _raw_and_fact_rows(wh) == _all_rows()
+
+
+def test_last_failed_run_is_finished_without_new_files(spark, scratch, monkeypatch):
+    wh, src, real = _wh(spark, scratch), FrameSources(fixtures.frames(spark)), stages.merge.upsert_by_key
+
+    def fails(*args, **kwargs):
+        raise RuntimeError("facts unavailable")
+
+    monkeypatch.setattr(stages.merge, "upsert_by_key", fails)
+    with pytest.raises(RuntimeError, match="facts unavailable"):
+        stages.incremental_run(spark, src, wh, days_per_run=10)
+    monkeypatch.setattr(stages.merge, "upsert_by_key", real)
+    summary = stages.incremental_run(spark, src, Warehouse(spark, wh.root), days_per_run=10)
+    got = {r["order_date"]: (r["total_sales"], r["total_orders"]) for r in summary.collect()}
+    assert got == _expected_current_summary(fixtures.ORDER_ROWS)
+    assert _raw_and_fact_rows(wh) == _all_rows()

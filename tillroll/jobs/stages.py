@@ -25,6 +25,7 @@ from tillroll.jobs.audit_log import AuditLog, StageOutcome
 from tillroll.operators import merge
 from tillroll.operators.dedup import latest_per_key
 from tillroll.plans import curated, gold, incremental
+from tillroll.plans.audit import INITIAL_BOOKMARK
 from tillroll.sources.schemas import STAGES
 from tillroll.sources.warehouse import Warehouse, utc_now
 
@@ -279,8 +280,6 @@ def incremental_increment(ctx: RunContext, frames: dict[str, DataFrame], lower:
     """One incremental run over rows landed in (lower, upper)."""
     wh, audit = ctx.warehouse, ctx.audit
 
-    batch_max: dict[str, datetime | None] = {}
-
     def raw_work() -> StageOutcome:
         report = StageReport("Extract_Source_to_Raw")
         frames_now = {name: with_lineage(_window(df, lower, upper), ctx).drop("batch_id")
@@ -293,36 +292,37 @@ def incremental_increment(ctx: RunContext, frames: dict[str, DataFrame], lower:
         for name, res in results.items():
             wrote[name] = res.rows
             total += res.rows
-            batch_max[name] = res.max_landed_at
             until = _later(until, res.max_landed_at)
         report.tables.extend(wrote.items())
         return StageOutcome(total, until)
 
-    def pending_rows(name: str, process: str) -> DataFrame:
-        """Raw rows the stage has not merged yet: landed after its own bookmark
-        (so rows of an earlier run that stopped before this stage are picked
-        up too) and before this run's end."""
+    def pending_rows(name: str, since: datetime) -> DataFrame:
+        """Raw rows not merged yet, those of an earlier run that stopped too."""
         ts = F.col("landed_at")
-        return wh.read("raw", name).where((ts > ntz(audit.bookmark(process))) & (ts < ntz(upper)))
+        return wh.read("raw", name).where((ts > ntz(since)) & (ts < ntz(upper)))
+
+    def pending_facts(name: str, fact: str) -> DataFrame:
+        """Raw rows landed after the newest row of their own fact table: one table's
+        progress says nothing about another's."""
+        return pending_rows(name, recorded_max_landed(wh, "curated", [fact]) or INITIAL_BOOKMARK)
 
     def dims_work() -> StageOutcome:
-        new_dims, until = {}, None
+        new_dims = {}
         for dim, raw, key in (("dim_customers", "customers", "customer_id"),
                               ("dim_products", "products", "product_id")):
             if raw not in frames:
                 continue
-            rows = _dim_rows(pending_rows(raw, "Load_Dimensions"), dim, ctx)
+            rows = _dim_rows(pending_rows(raw, audit.bookmark("Load_Dimensions")), dim, ctx)
             current = wh.read_optional("curated", dim)
             if current is None:
                 new_dims[dim] = latest_per_key(rows.where(F.col(key).isNotNull()), key, "landed_at")
             else:
                 new_dims[dim] = merge.scd1_merge(current, rows.select(*current.columns), key)
-            until = _later(until, batch_max.get(raw))
         outcome = _write_all(ctx, StageReport("Load_Dimensions"), "curated", new_dims)
-        return StageOutcome(outcome.rows, until)
+        return StageOutcome(outcome.rows, recorded_max_landed(wh, "raw", ["customers", "products"]))
 
     def facts_work() -> StageOutcome:
-        delta = curated.fact_orders(pending_rows("orders", "Load_Facts"), ctx.batch_id, ctx.run_ts, True)
+        delta = curated.fact_orders(pending_facts("orders", "fact_orders"), ctx.batch_id, ctx.run_ts, True)
         current = wh.read_optional("curated", "fact_orders")
         if current is not None:
             _upsert_state["before"] = current
@@ -335,7 +335,7 @@ def incremental_increment(ctx: RunContext, frames: dict[str, DataFrame], lower:
         for fact, raw, builder in (("fact_order_lines", "order_lines", curated.fact_order_lines),
                                    ("fact_payments", "payments", curated.fact_payments)):
             if raw in frames:
-                rows = pending_rows(raw, "Load_Facts").withColumnRenamed("batch_id", "landed_batch")
+                rows = pending_facts(raw, fact).withColumnRenamed("batch_id", "landed_batch")
                 appended[fact] = (builder(rows, ctx.batch_id, ctx.run_ts, True, carry=("landed_batch",))
                                   .drop("batch_id").withColumnRenamed("landed_batch", "batch_id"))
         with wh.recording_together():
@@ -344,8 +344,7 @@ def incremental_increment(ctx: RunContext, frames: dict[str, DataFrame], lower:
                           for fact, df in appended.items()})
             results = in_parallel(tasks)
         total = sum(r.rows for r in results.values())
-        until = _later(batch_max.get("orders"), _later(batch_max.get("order_lines"), batch_max.get("payments")))
-        return StageOutcome(total, until)
+        return StageOutcome(total, recorded_max_landed(wh, "raw", ["orders", "order_lines", "payments"]))
 
     def gold_work() -> StageOutcome:
         current_orders = wh.read("curated", "fact_orders")
@@ -372,7 +371,7 @@ def incremental_increment(ctx: RunContext, frames: dict[str, DataFrame], lower:
             built = gold_tables(wh, ctx.batch_id, ctx.run_ts)
             tables.update({name: built[name] for name in ("reporting_sales_wide", "reporting_customer_stats")})
         outcome = _write_all(ctx, StageReport("Aggregate_Gold"), "gold", tables)
-        return StageOutcome(outcome.rows, batch_max.get("orders"))
+        return StageOutcome(outcome.rows, recorded_max_landed(wh, "raw", ["orders"]))
 
     _upsert_state: dict[str, DataFrame] = {}
     audit.run_stage("Extract_Source_to_Raw", "Raw", ctx.batch_id, raw_work)
@@ -395,6 +394,12 @@ def _dim_rows(changes: DataFrame, dim: str, ctx: RunContext) -> DataFrame:
     return stamped.select(*[c for c in cols if c in changes.columns], *tail)
 
 
+def _last_run_finished(audit: AuditLog) -> bool:
+    """Whether every stage of the most recently started batch has succeeded."""
+    last = audit.events().agg(F.max_by("batch_id", "event_time")).first()[0]
+    return last is None or set(LAYERS) <= audit.succeeded(last)
+
+
 def incremental_run(spark: SparkSession, sources, warehouse: Warehouse, days_per_run: int = 1,
                     batch_prefix: str = "inc", refresh_reports: bool = True) -> DataFrame:
     """Process the landing days after the Raw bookmark in day order.
@@ -404,19 +409,21 @@ def incremental_run(spark: SparkSession, sources, warehouse: Warehouse, days_per
     appends its Raw rows (replay-safe per batch), merges dimensions Type 1 and
     order facts by key (latest landed row wins), appends its lines and
     payments once, refreshes the touched days of the daily summary and then
-    advances the bookmarks.  The end state does not depend on how the days
-    are grouped.  Returns the final daily summary."""
+    advances the bookmarks.  Without new days it finishes a last run that
+    failed.  The end state does not depend on how the days are grouped.  Returns the final daily summary."""
     frames = {n: df for n in RAW_TABLES if (df := sources.read(n)) is not None}
-    audit = AuditLog(warehouse)
-    since = audit.bookmark("Extract_Source_to_Raw")
+    since = AuditLog(warehouse).bookmark("Extract_Source_to_Raw")
     days = pending_days(frames, since)
-    chunks = [days[i:i + days_per_run] for i in range(0, len(days), days_per_run)]
-    lower = since
-    for i, chunk in enumerate(chunks):
-        upper = datetime.combine(chunk[-1] + timedelta(days=1), datetime.min.time())
-        ctx = RunContext(warehouse, f"{batch_prefix}-{chunk[0].isoformat()}")
-        incremental_increment(ctx, frames, lower, upper, refresh_reports and i == len(chunks) - 1)
-        lower = max(lower, upper - timedelta(microseconds=1))
+    ends = [datetime.combine(days[min(i + days_per_run, len(days)) - 1] + timedelta(days=1), datetime.min.time())
+            for i in range(0, len(days), days_per_run)]
+    if not ends and not _last_run_finished(AuditLog(warehouse)):
+        ends = [since + timedelta(microseconds=1)]
+    for upper in ends:
+        # A batch is named by the bookmark it starts from: a retry replaces its own
+        # rows, and a later run on the same landing day adds to them.
+        lower = AuditLog(warehouse).bookmark("Extract_Source_to_Raw")
+        ctx = RunContext(warehouse, f"{batch_prefix}-{lower:%Y%m%dT%H%M%S%f}")
+        incremental_increment(ctx, frames, lower, upper, refresh_reports and upper == ends[-1])
     summary = warehouse.read("gold", "sales_summary_daily")
     return summary.select("order_date", "total_sales", "total_orders")
 

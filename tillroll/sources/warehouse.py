@@ -2,9 +2,8 @@
 
 Layout under one root folder::
 
-    {root}/{zone}/{table}/v-{stamp}-{id}/   one immutable version per replace
-    {root}/{zone}/{table}/log/             append-only tables, partitioned by batch
-    {root}/system/table_versions/          which folder holds each table now
+    {root}/{zone}/{table}/v-{stamp}-{id}/   one version per replace
+    {root}/system/table_versions/          which folder holds each table now, and its schema
 
 Plain Parquet has no MERGE and a folder must not be overwritten while it is
 read, so replacing a table writes a new version folder and then appends one
@@ -16,6 +15,7 @@ same batch again replaces that batch instead of adding it twice.
 
 from __future__ import annotations
 
+import json
 import threading
 import uuid
 from contextlib import contextmanager
@@ -38,8 +38,16 @@ _VERSIONS = T.StructType([
     T.StructField("rows", T.LongType()),
     T.StructField("max_landed_at", T.TimestampNTZType()),
     T.StructField("written_at", T.TimestampNTZType()),
+    T.StructField("schema", T.StringType()),
 ])
 
+# Curated tables that runs append to; so do they to all Raw tables.
+_GROWING_FACTS = ("fact_order_lines", "fact_payments")
+
+
+def grows_by_batch(zone: str, table: str) -> bool:
+    return zone == "raw" or table in _GROWING_FACTS
+
 
 def utc_now() -> datetime:
     """Zone-less wall-clock time in UTC."""
@@ -62,6 +70,7 @@ class WriteResult:
     rows: int | None
     max_landed_at: datetime | None
     batch_id: str | None = None
+    schema: str | None = None
 
 
 class Warehouse:
@@ -90,9 +99,9 @@ class Warehouse:
             return self.spark.createDataFrame([], _VERSIONS)
         log = self.spark.read.schema(_VERSIONS).parquet(self._versions_path())
         latest = log.groupBy("zone", "table_name").agg(
-            F.max(F.struct("written_at", "path", "batch_id", "rows", "max_landed_at")).alias("v"))
+            F.max(F.struct("written_at", "path", "batch_id", "rows", "max_landed_at", "schema")).alias("v"))
         return latest.select("zone", "table_name", "v.path", "v.batch_id", "v.rows", "v.max_landed_at",
-                             "v.written_at")
+                             "v.written_at", "v.schema")
 
     def location(self, zone: str, table: str) -> str | None:
         """Folder of a table's current version (looked up once per Warehouse
@@ -108,15 +117,16 @@ class Warehouse:
                 self._tables = {}
             else:
                 self._tables = {(r["zone"], r["table_name"]): WriteResult(r["path"], r["rows"],
-                                                                          r["max_landed_at"], r["batch_id"])
+                                                                          r["max_landed_at"], r["batch_id"], r["schema"])
                                 for r in self.versions().collect()}
         return self._tables.get((zone, table))
 
     def _record(self, zone: str, table: str, result: WriteResult, batch_id: str) -> None:
-        row = (zone, table, result.path, batch_id, result.rows, result.max_landed_at, utc_now())
+        row = (zone, table, result.path, batch_id, result.rows, result.max_landed_at, utc_now(), result.schema)
         with self._lock:
             if self._tables is not None:
-                self._tables[(zone, table)] = WriteResult(result.path, result.rows, result.max_landed_at, batch_id)
+                self._tables[(zone, table)] = WriteResult(result.path, result.rows, result.max_landed_at, batch_id,
+                                                            result.schema)
             if self._pending is not None:
                 self._pending.append(row)
                 return
@@ -149,14 +159,21 @@ class Warehouse:
         return self.location(zone, table) is not None
 
     def read(self, zone: str, table: str) -> DataFrame:
-        path = self.location(zone, table)
-        if path is None:
+        df = self.read_optional(zone, table)
+        if df is None:
             raise FileNotFoundError(f"table {zone}.{table} does not exist")
-        return self.spark.read.parquet(path)
+        return df
 
     def read_optional(self, zone: str, table: str) -> DataFrame | None:
-        path = self.location(zone, table)
-        return None if path is None else self.spark.read.parquet(path)
+        """The current rows, with the schema recorded when they were written, so
+        that a table without rows can be read too."""
+        info = self.info(zone, table)
+        if info is None:
+            return None
+        if info.schema is None:
+            return self.spark.read.parquet(info.path)
+        schema = T.StructType.fromJson(json.loads(info.schema))
+        return self.spark.read.schema(schema).parquet(info.path).select(*schema.names)
 
     # -- writes -------------------------------------------------------------
     def _observed_write(self, df: DataFrame, writer, label: str = "") -> tuple[int, datetime | None]:
@@ -174,9 +191,10 @@ class Warehouse:
         """Write ``df`` as the new version of a table; counted during the write."""
         stamp = utc_now().strftime("%Y%m%dT%H%M%S%f")
         path = f"{self.root}/{zone}/{table}/v-{stamp}-{uuid.uuid4().hex[:8]}"
-        rows, max_landed = self._observed_write(df, lambda d: d.write.mode("errorifexists").parquet(path),
-                                                f"replace {zone}.{table}")
-        result = WriteResult(path, rows, max_landed)
+        by = ["batch_id"] if grows_by_batch(zone, table) and "batch_id" in df.columns else []
+        rows, max_landed = self._observed_write(
+            df, lambda d: d.write.mode("errorifexists").partitionBy(*by).parquet(path), f"replace {zone}.{table}")
+        result = WriteResult(path, rows, max_landed, schema=df.schema.json())
         self._record(zone, table, result, batch_id)
         return result
 
@@ -190,16 +208,20 @@ class Warehouse:
     def append_batches(self, df: DataFrame, zone: str, table: str, label: str) -> WriteResult:
         """Write rows that carry their own ``batch_id`` into an append-only
         table, replacing exactly the batch partitions they belong to."""
-        path = f"{self.root}/{zone}/{table}/log"
+        before = self.info(zone, table)
+        path = before.path if before else f"{self.root}/{zone}/{table}/v-{uuid.uuid4().hex}"
         rows, max_landed = self._observed_write(
             df,
             lambda d: d.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id").parquet(path), f"append {zone}.{table} {label}")
-        before = self.info(zone, table)
         latest = max([t for t in (max_landed, before.max_landed_at if before else None) if t], default=None)
+        schema = df.schema
+        if before and before.schema:
+            schema = T.StructType.fromJson(json.loads(before.schema))
+            schema = T.StructType(schema.fields + [f for f in df.schema.fields if f.name not in schema.names])
         # A replayed batch replaces its partition, so the table total is not
         # known without a count; it is recorded as unknown.
-        self._record(zone, table, WriteResult(path, None, latest), label)
+        self._record(zone, table, WriteResult(path, None, latest, schema=schema.json()), label)
         return WriteResult(path, rows, max_landed)
 
     def append_rows(self, df: DataFrame, zone: str, table: str) -> None:
@@ -220,6 +242,6 @@ class Warehouse:
         names = []
         for row in self.versions().collect():
             if zone is None or row["zone"] == zone:
-                self.spark.read.parquet(row["path"]).createOrReplaceTempView(row["table_name"])
+                self.read(row["zone"], row["table_name"]).createOrReplaceTempView(row["table_name"])
                 names.append(row["table_name"])
         return names
