@@ -15,7 +15,7 @@ from tillroll.sources.schemas import MONEY
 # spaces; the empty string counts too).
 NULL_TOKENS = ["NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan", "NaT"]
 
-_PLAIN_MONEY = r"^-?[0-9]+([.][0-9]{1,2})?$"
+_PLAIN_MONEY = r"^-?[0-9]+([.][0-9]{1,2})?\z"
 
 
 def _col(c: str | Column) -> Column:

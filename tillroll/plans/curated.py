@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.time import ntz
 from tillroll.functions.text import parse_order_time
 from tillroll.operators.dedup import first_per_key
+from tillroll.sources.drops import FILE_POSITION
 
 DIM_CUSTOMER_COLUMNS = ["customer_id", "first_name", "last_name", "email", "city", "state", "segment"]
 DIM_PRODUCT_COLUMNS = ["product_id", "product_name", "category", "sub_category", "brand",
@@ -39,6 +40,12 @@ def _stamp(df: DataFrame, batch_id: str, run_ts: datetime | None, stamp_time: bo
     return df.withColumn(time_column, run_time(run_ts)) if stamp_time else df
 
 
+def _first_delivered(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """The first delivered row per key; file order decides between rows that share their file's landing time."""
+    order = ["file_name", FILE_POSITION] if FILE_POSITION in df.columns else []
+    return first_per_key(df.select(*columns, "landed_at", *order), key, "landed_at", ["landed_at", *order, *columns])
+
+
 def dim_customers(customers: DataFrame, batch_id: str, run_ts: datetime | None = None,
                   stamp_time: bool = False, keep_landed_at: bool = False) -> DataFrame:
     """One row per customer_id, first delivered row winning, plus batch_id and
@@ -46,7 +53,7 @@ def dim_customers(customers: DataFrame, batch_id: str, run_ts: datetime | None =
     row's landing time, which later Type 1 merges compare against."""
     cols = _present(customers, DIM_CUSTOMER_COLUMNS)
     kept = cols + (["landed_at"] if keep_landed_at else [])
-    dim = first_per_key(customers.select(*cols, "landed_at"), "customer_id", "landed_at").select(*kept)
+    dim = _first_delivered(customers, "customer_id", cols).select(*kept)
     dim = _stamp(dim, batch_id, run_ts, stamp_time).withColumn("process_name", F.lit("Load_Dimensions"))
     return dim.select(*cols, "batch_id", "process_name",
                       *(["transformation_timestamp"] if stamp_time else []), *kept[len(cols):])
@@ -58,7 +65,7 @@ def dim_products(products: DataFrame, batch_id: str, run_ts: datetime | None = N
     Later catalog revisions are ignored in a full load."""
     cols = _present(products, DIM_PRODUCT_COLUMNS)
     kept = cols + (["landed_at"] if keep_landed_at else [])
-    dim = first_per_key(products.select(*cols, "landed_at"), "product_id", "landed_at").select(*kept)
+    dim = _first_delivered(products, "product_id", cols).select(*kept)
     return _stamp(dim, batch_id, run_ts, stamp_time)
 
 

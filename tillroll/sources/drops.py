@@ -8,8 +8,12 @@ required columns are present.
 
 from __future__ import annotations
 
+import csv
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -44,100 +48,115 @@ def conform(df: DataFrame, spec: SourceSpec | T.StructType, renames: Mapping[str
     declared = [f for f in schema.fields if f.name in df.columns]
     extra = [c for c in df.columns if c not in schema.fieldNames()]
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in declared],
-                     *[F.col(c) for c in extra])
+                     *[F.col("`" + c.replace("`", "``") + "`") for c in extra])
 
 
-# Widest drop file accepted: declared columns plus unknown extra columns.
-MAX_CSV_COLUMNS = 64
-# Headers of at most this many files are broadcast to the scan tasks.
-MAX_BROADCAST_FILES = 200_000
+FILE_MODIFIED = "file_modified_at"
+# Place of a row in its file; orders rows that share their file's landing time.
+FILE_POSITION = "file_position"
+_LINE = "_unfit_line"
 
 
-FILE_MODIFIED = "file_modified_at"
+def literal_path(path: str) -> str:
+    """A file path with the characters escaped that Spark would read as a pattern."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
 
 
 def csv_scan(spark: SparkSession, path: str | Sequence[str], schema: SourceSpec | T.StructType,
              renames: Mapping[str, str] | None = None, multi_line: bool = False,
-             max_columns: int = MAX_CSV_COLUMNS, modified_after: str | None = None,
-             with_file_time: bool = False) -> DataFrame:
+             modified_after: str | None = None, with_file_time: bool = False) -> DataFrame:
     """Read headed CSV files, binding columns by header name in every file.
 
-    One pass over the data: every line is read as positional text fields
-    with its file path; a file's header line is recognised as the line that
-    carries the names of all required columns, the headers (one small row per
-    file) are broadcast back by file path, and each field is then picked by
-    the position its name has in its own file's header.  Files with reordered
-    or extra columns are therefore each read correctly.  An empty field and
-    the null tokens become null; ``conform`` then renames drifted headers and
-    casts to the declared types.  Fields are comma separated, text may be
-    double-quoted with inner quotes doubled.  ``multi_line`` allows line
-    breaks inside quoted fields but makes each file a single split.
-    ``modified_after`` (``yyyy-MM-ddTHH:mm:ss`` in the session time zone)
-    lists only files changed after it; ``with_file_time`` adds each file's
-    modification time as ``file_modified_at``.
+    A file's header is its first line that is not blank.  A first pass over the plain
+    lines finds the headers; files with equal headers are then parsed together, so
+    files may have any number of columns in any order.  Returned are the declared
+    columns, typed, then the unknown ones as text.  A declared column that a file
+    lacks is null, but ``file_name`` and ``landed_at`` then come from the file itself
+    (its name and modification time), and ``file_position`` tells the order of its rows.
+
+    An empty field is null, as are the null tokens in declared columns.  Fields are
+    comma separated, text may be double-quoted with inner quotes doubled.  Rows
+    shorter than their header end in nulls; a longer row fails the query, as do
+    files whose header lacks a required column.  ``renames`` maps drifted header
+    names to declared ones.  ``multi_line`` allows line breaks inside quoted fields
+    (not in headers) but makes each file a single split.  ``modified_after``
+    (``yyyy-MM-ddTHH:mm:ss`` in the session time zone) lists only files changed
+    after it; ``with_file_time`` adds each file's modification time as
+    ``file_modified_at``.
     """
-    # A header may still carry drifted names; it is recognised by either
-    # spelling.  Declared columns absent from a file read as null for that
-    # file's rows; columns the declared schema does not know are not carried.
-    paths = [path] if isinstance(path, str) else list(path)
-    reader = (spark.read.schema(positional_schema(max_columns))
-              .option("header", False).option("quote", '"').option("escape", '"')
-              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-              .option("multiLine", multi_line).option("mode", "PERMISSIVE"))
-    if modified_after:
-        reader = reader.option("modifiedAfter", modified_after)
-    lines = positional_lines(reader.csv(paths), max_columns)
-    broadcast_headers = len(lines.inputFiles()) <= MAX_BROADCAST_FILES
-    return bind_by_header(lines, schema, renames, broadcast_headers, with_file_time)
-
-
-def positional_schema(max_columns: int = MAX_CSV_COLUMNS) -> T.StructType:
-    """Every CSV line as up to ``max_columns`` text fields, header lines included."""
-    return T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(max_columns)])
-
-
-def positional_lines(raw: DataFrame, max_columns: int = MAX_CSV_COLUMNS) -> DataFrame:
-    """Positional fields as one array, with the file each line came from."""
-    return raw.select(F.array(*[F.col(f"_c{i}") for i in range(max_columns)]).alias("fields"),
-                      F.col("_metadata.file_path").alias("file_path"),
-                      F.col("_metadata.file_modification_time").alias(FILE_MODIFIED))
-
-
-def bind_by_header(lines: DataFrame, schema: SourceSpec | T.StructType, renames: Mapping[str, str] | None = None,
-                   broadcast_headers: bool = True, with_file_time: bool = False) -> DataFrame:
-    """Turn positional lines (``positional_lines``) into declared columns,
-    picking each field by the position its name has in its own file's
-    header line; see ``csv_scan``."""
-    spec_schema = schema.schema if isinstance(schema, SourceSpec) else schema
-    required = list(schema.required if isinstance(schema, SourceSpec) else spec_schema.fieldNames())
-    renames = dict(renames or {})
-    cleaned = F.transform("fields", lambda v: F.trim(F.regexp_replace(v, "^\ufeff", "")))
-    is_header = F.lit(True)
-    for name in required:
-        has = F.lit(False)
-        for n in [name] + [old for old, new in renames.items() if new == name]:
-            # array_contains is null, not false, when the array holds nulls.
-            has = has | F.coalesce(F.array_contains(cleaned, n), F.lit(False))
-        is_header = is_header & has
-    tagged = lines.withColumn("_is_header", is_header)
-    headers = tagged.where("_is_header").groupBy("file_path").agg(F.first(cleaned).alias("header"))
-    # One header row per file: broadcast when the file count proves it small,
-    # otherwise let the planner shuffle-join the headers in.
-    rows = tagged.where(~F.col("_is_header")).join(F.broadcast(headers) if broadcast_headers else headers,
-                                                   "file_path", "left")
-    no_header = F.raise_error(F.concat(
-        F.lit("CSV file without a header naming the required columns: "), F.col("file_path")))
-    picked = []
-    for field in spec_schema.fields:
-        spellings = [field.name] + [old for old, new in renames.items() if new == field.name]
-        positions = [F.array_position("header", n) for n in spellings]
-        pos = (F.greatest(*positions) if len(positions) > 1 else positions[0]).cast("int")
-        value = F.when(pos > 0, F.element_at("fields", pos))
-        picked.append(F.when(F.col("header").isNull(), no_header.cast("string"))
-                      .otherwise(null_if_token(value)).alias(field.name))
+    declared = schema.schema if isinstance(schema, SourceSpec) else schema
+    required = schema.required if isinstance(schema, SourceSpec) else declared.fieldNames()
+    reader = spark.read.option("modifiedAfter", modified_after) if modified_after else spark.read
+    parts = [_scan_alike(spark, header, files, declared, required, renames or {}, multi_line, with_file_time)
+             for header, files in _files_by_header(reader.text([path] if isinstance(path, str) else list(path)))]
+    if not parts:
+        times = [T.StructField(FILE_MODIFIED, T.TimestampType())] if with_file_time else []
+        return spark.createDataFrame([], T.StructType(declared.fields + times))
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return conform(rows, declared, None, required)
+
+
+def _files_by_header(lines: DataFrame) -> list[tuple[str, list[str]]]:
+    """Every different header line with the files that start with it (files without text are left out)."""
+    firsts = (lines.where((F.col("_metadata.file_block_start") == 0) & F.col("value").rlike(r"\S"))
+              .select("value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("at"))
+              .groupBy("file").agg(F.min_by("value", "at").alias("header")))
+    return [(r.header, sorted(map(unquote, r.files))) for r in
+            firsts.groupBy("header").agg(F.collect_list("file").alias("files")).orderBy("header").collect()]
+
+
+def _apart(names: Sequence[str], taken: Sequence[str] = ()) -> list[str]:
+    """The names with a number added where one repeats an earlier or a taken one, whatever the case."""
+    seen, out = {t.lower() for t in taken}, []
+    for name in names:
+        new, number = name or "unnamed", 1
+        while new.lower() in seen:
+            number += 1
+            new = f"{name or 'unnamed'}_{number}"
+        seen.add(new.lower())
+        out.append(new)
+    return out
+
+
+def _scan_alike(spark: SparkSession, header: str, files: Sequence[str], declared: T.StructType, required: Sequence[str],
+                renames: Mapping[str, str], multi_line: bool, with_file_time: bool) -> DataFrame:
+    """Rows of the files that share a header line, all columns still text."""
+    names = [name.strip() for name in next(csv.reader([header.removeprefix("\ufeff")]))]
+    spelled = {f.name: [f.name, *(old for old, new in renames.items() if new == f.name)] for f in declared.fields}
+    places = {name: next((names.index(s) for s in known if s in names), None) for name, known in spelled.items()}
+    missing = [name for name in required if places.get(name) is None]
+    if missing:
+        raise MissingColumnError(f"CSV file without a header naming the required column(s) {', '.join(missing)}: {files[0]}")
+
+    columns = _apart(names, [_LINE])
+    rows = (spark.read.schema(T.StructType([T.StructField(name, T.StringType()) for name in [*columns, _LINE]]))
+            .option("header", True).option("quote", '"').option("escape", '"').option("multiLine", multi_line)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .option("maxColumns", max(20480, 2 * len(columns))).option("columnPruning", False)
+            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", _LINE)
+            .csv([literal_path(f) for f in files]))
+    text = [F.col("`" + name.replace("`", "``") + "`") for name in columns]
+    # Rows that do not fit their header also come as a whole line; its fields are counted outside quotes.
+    # Spark notices them only if it parses all columns, and reads that line only with a data column, hence the first field in the message.
+    fields = F.size(F.split(F.regexp_replace(_LINE, '"[^"]*"', ""), ","))
+    too_long = F.raise_error(F.concat_ws("", F.lit("CSV row with more fields than its header in "), F.col("_metadata.file_path"),
+                                         F.lit(", first field "), text[0], F.lit(": "), F.col(_LINE)))
+    rows = rows.where(F.when(F.col(_LINE).isNotNull() & (fields > len(columns)), too_long.cast("boolean")).otherwise(True))
+
+    # File names come URL-encoded, but with plain plus signs.
+    absent = {"file_name": F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))),
+              "landed_at": F.col("_metadata.file_modification_time").cast("timestamp_ntz")}
+    picked = [(absent.get(name, F.lit(None).cast("string")) if at is None else null_if_token(text[at])).alias(name)
+              for name, at in places.items()]
+    unknown = [at for at in range(len(names)) if at not in places.values()]
+    extra = _apart([names[at] for at in unknown], [*places, FILE_MODIFIED, FILE_POSITION])
+    picked += [text[at].alias(name) for at, name in zip(unknown, extra, strict=True)]
+    if "landed_at" in places and places["landed_at"] is None:
+        picked.append(F.struct(F.col("_metadata.file_block_start").alias("block"),
+                               F.monotonically_increasing_id().alias("row")).alias(FILE_POSITION))
     if with_file_time:
-        picked.append(F.col(FILE_MODIFIED))
-    return conform(rows.select(*picked), spec_schema, None, required)
+        picked.append(F.col("_metadata.file_modification_time").alias(FILE_MODIFIED))
+    return rows.select(*picked)
 
 
 @dataclass(frozen=True)
