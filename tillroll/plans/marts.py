@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.text import coerce_money, normalize_label
 from tillroll.operators.dedup import latest_per_key
-from tillroll.operators.joins import attach_scalar, join_dimension
+from tillroll.operators.joins import join_dimension
 from tillroll.operators.ordering import top_n, with_position
 from tillroll.plans.gold import money_sum
 from tillroll.sources.schemas import SUM_MONEY
@@ -184,19 +184,21 @@ def approx_order_value_percentiles(current_orders_parsed: DataFrame, accuracy: i
                  F.percentile_approx("total_amount", 0.95, accuracy).alias("p95")))
 
 
-def approx_top_products(order_lines: DataFrame, min_share: float = 0.0075) -> DataFrame:
-    """Products carried by at least ``min_share`` of order lines.
-
-    Counting is a map-side-combined aggregate: each task emits one partial
-    count per product it saw, so the shuffle is bounded by the catalog size,
-    not by the number of lines.  The threshold sits between the 0.5% share a
-    product must exceed to be worth reporting and the 1% share that must
-    always be reported."""
-    counted = order_lines.where(F.col("product_id").isNotNull()).groupBy("product_id").count()
-    return (attach_scalar(counted, counted.agg(F.sum("count").alias("_n")))
-            .withColumn("share", F.col("count") / F.col("_n"))
-            .where(F.col("share") >= min_share)
-            .select("product_id", F.col("count").alias("approx_lines"), "share"))
+def approx_top_products(order_lines: DataFrame, min_share: float = 0.0075, tracked: int = 10_000) -> DataFrame:
+    """Products carried by about ``min_share`` of order lines or more.
+
+    A frequent-items sketch of ``tracked`` entries per task estimates the counts, so
+    memory and shuffle do not grow with the catalog; at most ``1 / min_share``
+    products can reach the share.  The threshold sits between the 0.5% share a
+    product must exceed to be worth reporting and the 1% share that must always be
+    reported; the sketch errs by far less than that."""
+    top = F.expr(f"approx_top_k(product_id, {int(1 / min_share) + 1}, {tracked})")
+    sketch = (order_lines.where(F.col("product_id").isNotNull())
+              .agg(top.alias("top"), F.count("*").alias("_n")))
+    return (sketch.select(F.explode("top").alias("top"), "_n")
+            .select(F.col("top.item").alias("product_id"), F.col("top.count").alias("approx_lines"),
+                    (F.col("top.count") / F.col("_n")).alias("share"))
+            .where(F.col("share") >= min_share))
 
 
 def returns_by_category(fact_order_lines: DataFrame, dim_products: DataFrame,
