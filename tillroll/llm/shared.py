@@ -46,7 +46,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: every node hands its larger
     neighbours its smallest one, then its smaller neighbours.  Each step groups
     with partial aggregation and joins on the node; the number of rounds grows
-    with the logarithm of the longest path.  Returns ``node``, ``component``;
+    with the logarithm of the longest path.  The smallest neighbours are written
+    before each join: its sides are then plain shuffles, and Spark splits a node
+    that holds a large share of all edges.  Returns ``node``, ``component``;
     nodes without an edge to another node are absent.
     """
     def lowest(pairs: DataFrame) -> DataFrame:
@@ -61,10 +63,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while before != (now := state(edges)):
         before = now
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        larger = (both.join(lowest(both), "a").where("b > a")
+        larger = (both.join(saved(lowest(both), "lowest"), "a").where("b > a")
                   .select(F.col("b").alias("a"), F.least("a", "low").alias("b")))
         larger = saved(larger.distinct(), "edges")
-        low = lowest(larger)
+        low = saved(lowest(larger), "lowest")
         smaller = (larger.join(low, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
                    .unionByName(low.withColumnRenamed("low", "b")))
         edges = saved(smaller.distinct(), "edges")
