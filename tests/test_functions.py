@@ -86,3 +86,7 @@ def test_standardize_text_on_customers_is_idempotent(spark):
 
 def test_normalize_label(spark):
     assert _one(spark, [" Card ", "CARD", "card", "", None], normalize_label) == ["card"] * 3 + [None, None]
+
+
+def test_money_text_with_a_line_break_is_no_number(spark):
+    assert _one(spark, ["12.50\n", "12.50"], coerce_money) == [None, Decimal("12.50")]
