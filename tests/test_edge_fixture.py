@@ -119,3 +119,9 @@ def test_daily_totals_drop_rows_without_a_time(spark):
                                   "total_amount decimal(18,2)")
     assert gold.daily_totals(facts).count() == 0
     assert gold.daily_totals(facts.withColumn("order_date", F.lit(datetime(2024, 1, 1)))).count() == 1
+
+
+def test_key_check_passes_for_an_empty_dimension(spark):
+    for rows, passed in (([], True), ([("C1",), (None,)], True), ([("C1",), ("C1",)], False)):
+        dim = spark.createDataFrame(rows, "customer_id string")
+        assert reconcile.dimension_key_check("customer_keys", dim, "customer_id").first()["passed"] is passed

@@ -67,7 +67,7 @@ def _check(name: str, left: DataFrame, right: DataFrame, passed) -> DataFrame:
 def dimension_key_check(name: str, dim: DataFrame, key: str) -> DataFrame:
     """Dimension rows vs distinct non-null keys (+1 if a null key occurs)."""
     rows = dim.agg(F.count(F.lit(1)).alias("n"))
-    keys = dim.agg((F.count_distinct(key) + F.max(F.col(key).isNull().cast("int"))).alias("n"))
+    keys = dim.agg((F.count_distinct(key) + F.coalesce(F.max(F.col(key).isNull().cast("int")), F.lit(0))).alias("n"))
     return _check(name, rows, keys, F.col("left_value") == F.col("right_value"))
 
 
