@@ -42,7 +42,7 @@ def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> DataFrame
 def join_dimension(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
                    broadcast_limit: int = BROADCAST_ROW_LIMIT,
                    hot: DataFrame | None = None, salt_buckets: int = SALT_BUCKETS,
-                   dim_rows: int | None = None, max_hot_keys: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                   dim_rows: int | None = None) -> DataFrame:
     """Join a fact to a dimension holding at most one row per ``key``.
 
     * A dimension proven small by a count is broadcast: no shuffle of the fact
@@ -59,11 +59,8 @@ def join_dimension(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner"
         return fact.join(F.broadcast(dim), key, how)
     if hot is None:
         return fact.join(dim, key, how)
-    hot_count = hot.count()
-    if hot_count == 0:
+    if hot.isEmpty():
         return fact.join(dim, key, how)
-    if hot_count > max_hot_keys:
-        raise ValueError("too many hot keys to salt; raise the hot-key threshold")
     flagged = F.broadcast(hot.select(F.col(key).alias("_hot_key")).withColumn("_is_hot", F.lit(True)))
     salted_fact = (
         fact.join(flagged, fact[key] == flagged["_hot_key"], "left")

@@ -6,9 +6,9 @@ share of the rows is reduced map-side first.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -55,16 +55,35 @@ def orders_without_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return per_order.where(F.col("order_id").isNotNull()).join(carried, "order_id", "left_anti")
 
 
-def null_key_rows(df: DataFrame, key: str) -> DataFrame:
-    """One row: rows whose key is null."""
-    return df.agg(F.count_if(F.col(key).isNull()).alias("bad_rows"))
-
-
-def repeated_key_rows(df: DataFrame, key: str) -> DataFrame:
-    """One row: rows whose non-null key occurs on more than one row."""
-    per_key = df.where(F.col(key).isNotNull()).groupBy(key).count()
-    return per_key.agg(F.coalesce(F.sum(F.when(F.col("count") > 1, F.col("count"))), F.lit(0))
-                       .cast("bigint").alias("bad_rows"))
+def table_defects(df: DataFrame, key: str, bad_values: Mapping[str, Column] | None = None) -> DataFrame:
+    """Rows with each defect (``check``, ``bad_rows``), all from one scan.
+
+    ``null_key``: the key is null; ``repeated_key``: a non-null key is on more than one
+    row; ``exact_copy``: surplus rows that repeat another one; and one check per
+    condition of ``bad_values``.  Equal rows are counted together first, then keys."""
+    bad_values = dict(bad_values or {})
+    versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_rows"))
+    per_key = versions.groupBy(F.col(key).alias("_key")).agg(
+        F.sum("_rows").alias("_rows"), F.sum(F.col("_rows") - 1).alias("_copies"),
+        *[F.sum(F.when(is_bad, F.col("_rows"))).alias(check) for check, is_bad in bad_values.items()])
+    has_key = F.col("_key").isNotNull()
+    checks = {"null_key": F.when(~has_key, F.col("_rows")),
+              "repeated_key": F.when(has_key & (F.col("_rows") > 1), F.col("_rows")),
+              "exact_copy": F.col("_copies")} | {check: F.col(check) for check in bad_values}
+    totals = per_key.agg(*[F.coalesce(F.sum(rows), F.lit(0)).cast("bigint").alias(check) for check, rows in checks.items()])
+    return totals.unpivot([], list(checks), "check", "bad_rows")
+
+
+def orphan_rows(children: Mapping[str, DataFrame], child_key: str, parent: DataFrame, parent_key: str) -> DataFrame:
+    """Rows of each child table that an inner join to the parent would lose (``table_name``, ``bad_rows``).
+
+    The children are counted by key together, so the parent is read once for all."""
+    keys = union_all([df.select(F.col(child_key).alias("_key"), *[F.lit(int(n == name)).alias(n) for n in children])
+                      for name, df in children.items()])
+    parents = parent.where(F.col(parent_key).isNotNull()).select(F.col(parent_key).alias("_key")).distinct()
+    lost = keys.groupBy("_key").agg(*[F.sum(n).alias(n) for n in children]).join(parents, "_key", "left_anti")
+    return (lost.agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in children])
+            .unpivot([], list(children), "table_name", "bad_rows"))
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:

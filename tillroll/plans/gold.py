@@ -31,7 +31,8 @@ def money_sum(column: str) -> F.Column:
     return F.coalesce(F.sum(column), F.lit(0)).cast(SUM_MONEY)
 
 
-def _gold_stamp(df: DataFrame, batch_id: str, run_ts: datetime | None) -> DataFrame:
+def stamp(df: DataFrame, batch_id: str, run_ts: datetime | None = None) -> DataFrame:
+    """Batch and aggregation time, which every Gold row carries."""
     return df.withColumn("batch_id", F.lit(batch_id)).withColumn("aggregation_timestamp", run_time(run_ts))
 
 
@@ -49,12 +50,13 @@ def daily_totals(fact_orders: DataFrame) -> DataFrame:
 def sales_summary_daily(fact_orders: DataFrame, batch_id: str, run_ts: datetime | None = None) -> DataFrame:
     """Gold daily sales: one row per day with orders."""
     daily = daily_totals(fact_orders).withColumn("date", F.col("order_date"))
-    return _gold_stamp(daily, batch_id, run_ts)
+    return stamp(daily, batch_id, run_ts)
 
 
 def reporting_sales_wide(fact_orders: DataFrame, fact_order_lines: DataFrame, dim_products: DataFrame,
                          dim_customers: DataFrame, fact_payments: DataFrame, batch_id: str,
                          run_ts: datetime | None = None, hot_customer_rows: int = HOT_KEY_ROWS,
+                         hot_product_rows: int = HOT_KEY_ROWS,
                          product_rows: int | None = None, customer_rows: int | None = None) -> DataFrame:
     """Orders x lines (inner) x products (inner) x customers (inner) x payments (left).
 
@@ -73,12 +75,13 @@ def reporting_sales_wide(fact_orders: DataFrame, fact_order_lines: DataFrame, di
     by_order = join_with_suffix(by_order, fact_payments, "order_id", "left", "_pay")
     products = dim_products.withColumnsRenamed(
         {c: c + "_prod" for c in dim_products.columns if c in by_order.columns and c != "product_id"})
-    wide = join_dimension(by_order, products, "product_id", "inner", dim_rows=product_rows)
+    wide = join_dimension(by_order, products, "product_id", "inner", dim_rows=product_rows,
+                          hot=hot_keys(fact_order_lines, "product_id", hot_product_rows))
     customers = dim_customers.withColumnsRenamed(
         {c: c + "_cust" for c in dim_customers.columns if c in wide.columns and c != "customer_id"})
     hot = hot_keys(fact_orders, "customer_id", hot_customer_rows)
     wide = join_dimension(wide, customers, "customer_id", "inner", hot=hot, dim_rows=customer_rows)
-    return _gold_stamp(select_existing(wide, WIDE_COLUMNS), batch_id, run_ts)
+    return stamp(select_existing(wide, WIDE_COLUMNS), batch_id, run_ts)
 
 
 def customer_order_totals(fact_orders: DataFrame) -> DataFrame:
@@ -101,6 +104,6 @@ def reporting_customer_stats(fact_orders: DataFrame, dim_customers: DataFrame, b
     stats = customer_order_totals(fact_orders)
     names = dim_customers.select("customer_id", "first_name", "last_name", "email")
     joined = join_dimension(stats, names, "customer_id", "inner", dim_rows=customer_rows)
-    return _gold_stamp(
+    return stamp(
         joined.select("customer_id", "first_order", "last_order", "total_spend", "orders_count",
                       "first_name", "last_name", "email"), batch_id, run_ts)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.jobs import stages
 from tillroll.operators.dedup import first_per_key
-from tillroll.operators.joins import join_dimension, join_with_suffix, select_existing
+from tillroll.operators.joins import hot_keys, join_dimension, join_with_suffix, select_existing
 from tillroll.plans import curated, gold
 from tillroll.queries.reports import row_bound
 from tillroll.queries.runs import RUN_BATCH_ID, new_warehouse
@@ -46,7 +46,7 @@ def stamp_curated(spark: SparkSession, source_dir: str) -> DataFrame:
 def stamp_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily totals stamped with the batch and the aggregation time."""
     daily = gold.daily_totals(curated.fact_orders(source(spark, source_dir, "orders"), REPORT_BATCH_ID))
-    return daily.withColumns({"batch_id": F.lit(REPORT_BATCH_ID), "aggregation_timestamp": F.localtimestamp()})
+    return gold.stamp(daily, REPORT_BATCH_ID)
 
 
 def select_existing_columns(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def join_products(spark: SparkSession, source_dir: str) -> DataFrame:
     products = curated.dim_products(source(spark, source_dir, "products"), REPORT_BATCH_ID)
     return join_dimension(lines.select("order_id", "product_id", "line_total"),
                           products.select("product_id", "product_name", "category"), "product_id", "inner",
-                          dim_rows=row_bound(spark, source_dir, "products"))
+                          dim_rows=row_bound(spark, source_dir, "products"), hot=hot_keys(lines, "product_id"))
 
 
 def join_customers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def join_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     customers = curated.dim_customers(source(spark, source_dir, "customers"), REPORT_BATCH_ID)
     return join_dimension(orders.select("order_id", "customer_id", "total_amount"),
                           customers.select("customer_id", "first_name", "last_name"), "customer_id", "inner",
-                          dim_rows=row_bound(spark, source_dir, "customers"))
+                          dim_rows=row_bound(spark, source_dir, "customers"), hot=hot_keys(orders, "customer_id"))
 
 
 def join_payments_left(spark: SparkSession, source_dir: str) -> DataFrame:

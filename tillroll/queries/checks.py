@@ -62,30 +62,25 @@ def data_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Known defects per source: null keys, repeated keys, exact copies, orphans,
     unusable dates and amounts.
 
-    Value checks are column-pruned scans without a shuffle; only the copy
-    check shuffles whole rows, and key checks shuffle map-side-combined keys."""
+    One scan per table finds all defects but orphans, which need the keys of two
+    tables each."""
     frames = {n: source(spark, source_dir, n) for n in SOURCES}
-    parts = []
-
-    def add(table_name: str, check: str, one_row: DataFrame):
-        parts.append(one_row.select(F.lit(f"shop_{table_name}").alias("table_name"),
-                                    F.lit(check).alias("check"), F.col("bad_rows").cast("bigint")))
-
-    for n, df in frames.items():
-        add(n, "null_key", quality.null_key_rows(df, SOURCE_KEYS[n]))
-    for n in ("customers", "products", "orders"):
-        add(n, "repeated_key", quality.repeated_key_rows(frames[n], SOURCE_KEYS[n]))
-    for n, df in frames.items():
-        add(n, "exact_copy", quality.exact_duplicate_rows(df, n).select(F.col("surplus").alias("bad_rows")))
-    for child in ("orders", "order_lines", "payments"):
-        lost = [quality.orphan_records(frames[c], ck, frames[p], pk, rel)
-                for rel, c, ck, p, pk in RELATIONS if c == child]
-        add(child, "orphan", quality.union_all(lost).agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("bad_rows")))
-    add("orders", "bad_date", frames["orders"].agg(F.count_if(is_null_token("order_date")).alias("bad_rows")))
-    add("orders", "bad_amount", frames["orders"].agg(F.count_if(F.col("total_amount").isNull()).alias("bad_rows")))
-    add("payments", "bad_amount",
-        frames["payments"].agg(F.count_if(coerce_money("payment_amount").isNull()).alias("bad_rows")))
-    return quality.union_all(parts)
+    bad_values = {
+        "orders": {"bad_date": is_null_token("order_date"), "bad_amount": F.col("total_amount").isNull()},
+        "payments": {"bad_amount": coerce_money("payment_amount").isNull()},
+    }
+    defects = quality.union_all([
+        quality.table_defects(df, SOURCE_KEYS[n], bad_values.get(n)).withColumn("table_name", F.lit(n))
+        for n, df in frames.items()])
+    # An order has many lines and payments: there a repeated key is no defect.
+    defects = defects.where((F.col("check") != "repeated_key") | ~F.col("table_name").isin("order_lines", "payments"))
+    orphans = quality.union_all([
+        quality.orphan_rows({"orders": frames["orders"]}, "customer_id", frames["customers"], "customer_id"),
+        quality.orphan_rows({n: frames[n] for n in ("order_lines", "payments")}, "order_id", frames["orders"], "order_id"),
+        quality.orphan_rows({"order_lines": frames["order_lines"]}, "product_id", frames["products"], "product_id"),
+    ]).groupBy("table_name").agg(F.sum("bad_rows").alias("bad_rows")).withColumn("check", F.lit("orphan"))
+    return defects.unionByName(orphans).select(
+        F.concat(F.lit("shop_"), "table_name").alias("table_name"), "check", F.col("bad_rows").cast("bigint"))
 
 
 # Audit ledger --------------------------------------------------------------

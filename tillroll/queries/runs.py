@@ -16,6 +16,7 @@ from tillroll.jobs import stages
 from tillroll.jobs.audit_log import AuditLog
 from tillroll.operators.quality import union_all
 from tillroll.plans import audit, browse, reconcile
+from tillroll.queries import reports
 from tillroll.queries.sources import sources, table
 from tillroll.session import new_work_dir
 from tillroll.sources.warehouse import Warehouse
@@ -168,7 +169,10 @@ ANALYST_SQL = resources.files("tillroll.queries").joinpath("sql", "zone_sql.sql"
 
 
 def zone_sql(spark: SparkSession, source_dir: str) -> DataFrame:
-    """An analyst's SQL over the source tables exposed by name."""
+    """An analyst's SQL over the source, Curated and daily Gold tables, all exposed by name."""
     src = sources(spark, source_dir)
     tables = {f"shop_{n}": src.require(n) for n in stages.RAW_TABLES}
+    tables |= {build.__name__: build(spark, source_dir) for build in (
+        reports.dim_customers, reports.dim_products, reports.fact_orders, reports.fact_order_lines,
+        reports.fact_payments, reports.sales_summary_daily)}
     return browse.zone_sql(spark, tables, ANALYST_SQL)
