@@ -9,13 +9,17 @@ worker and remembered, and a text's ids are those of its pieces in order.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 
 REMEMBERED_PIECES = 250_000
 _JOINED_PIECES = 2000
-#: A word of Latin letters, perhaps with a comma or full stop: letters are one unit to the vocabulary, the mark another.
-_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ɏ]+)([.,]?)")
+#: A word of Latin letters is one unit to the vocabulary, a comma or full stop after it another.
+_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ɏ]+")
+_MARKS = (",", ".")
+#: How byte-level vocabularies write a blank.
+_BLANK = "\u0120"
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 #: White space other than blank and newline, as Unicode and Python count it.
 _RARE_SPACE = ("\t\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005"
@@ -30,6 +34,12 @@ def pieces(text: str) -> list[str]:
     return text.split(" ")
 
 
+def _cut(pieces: list[str], ids: np.ndarray, ends: np.ndarray) -> Iterator[tuple[str, bytes]]:
+    """Each piece with its ids, given where they end."""
+    data, ends = ids.tobytes(), (ends * 4).tolist()
+    return zip(pieces, map(data.__getitem__, map(slice, [0, *ends[:-1]], ends)), strict=True)
+
+
 class Encoder:
     """Encodes whole texts with a byte-level BPE vocabulary given as the text of its JSON file."""
 
@@ -41,9 +51,11 @@ class Encoder:
         self._words = Tokenizer.from_str(vocabulary)
         self._words.pre_tokenizer = pre_tokenizers.Sequence([
             pre_tokenizers.Split(" ", "merged_with_next"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
-        self._marks = {mark: self._encode([mark])[0].tobytes() if mark else b"" for mark in ("", ",", ".")}
+        self._marks = {mark: self._encode([mark])[0].tobytes() for mark in _MARKS}
         size = self._tokenizer.get_vocab_size()
-        self.byte_lengths = np.array([len(self._tokenizer.id_to_token(i) or "") for i in range(size)])
+        names = [self._tokenizer.id_to_token(i) or "" for i in range(size)]
+        self.byte_lengths = np.array([len(name) for name in names])
+        self._starts_blank = np.array([name.startswith(_BLANK) for name in names])
         self._first: dict[str, bytes] = {}
         self._later: dict[str, bytes] = {}
         self._before: dict[str, bytes] = {}
@@ -53,36 +65,41 @@ class Encoder:
         encoded = (tokenizer or self._tokenizer).encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, np.int32) for e in encoded]
 
-    def _encode_joined(self, pieces: list[str], tokenizer=None) -> dict[str, bytes]:
+    def _encode_joined(self, pieces: list[str]) -> Iterator[tuple[str, bytes]]:
         """Encode pieces that follow a blank, many in one text, and cut the ids by their byte lengths."""
-        lots, found = [pieces[k:k + _JOINED_PIECES] for k in range(0, len(pieces), _JOINED_PIECES)], {}
-        for lot, ids in zip(lots, self._encode([" " + " ".join(lot) for lot in lots], tokenizer), strict=True):
+        lots = [pieces[k:k + _JOINED_PIECES] for k in range(0, len(pieces), _JOINED_PIECES)]
+        for lot, ids in zip(lots, self._encode([" " + " ".join(lot) for lot in lots]), strict=True):
             ends = np.cumsum([len(piece.encode()) + 1 for piece in lot])
-            cuts = np.searchsorted(np.cumsum(self.byte_lengths[ids]), ends, side="left") + 1
-            data, start = ids.tobytes(), 0
-            for piece, end in zip(lot, (cuts * 4).tolist(), strict=True):
-                found[piece] = data[start:end]
-                start = end
-        return found
+            yield from _cut(lot, ids, np.searchsorted(np.cumsum(self.byte_lengths[ids]), ends, side="left") + 1)
+
+    def _encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """The same for words of letters alone: each one's ids start at the only token with a blank."""
+        lots = [words[k:k + _JOINED_PIECES] for k in range(0, len(words), _JOINED_PIECES)]
+        for lot, ids in zip(lots, self._encode([" " + " ".join(lot) for lot in lots], self._words), strict=True):
+            yield from _cut(lot, ids, np.append(np.flatnonzero(self._starts_blank[ids])[1:], len(ids)))
 
     def _learn(self, missing: set[str]) -> None:
         back = missing & self._before.keys()
         self._again |= back
         self._later.update((piece, self._before[piece]) for piece in back)
-        words, joined, alone = {}, [], []
+        plain, marked, joined, alone = [], [], [], []
         for piece in missing - back:
-            if word := _WORD.fullmatch(piece):
-                words[piece] = word.groups()
+            if piece.isalpha() and (piece.isascii() or _WORD.fullmatch(piece)):
+                plain.append(piece)
+            elif piece[-1:] in _MARKS and piece[:-1].isalpha() and (piece.isascii() or _WORD.fullmatch(piece[:-1])):
+                marked.append(piece)
             elif piece and not piece[-1].isspace():
                 joined.append(piece)
             else:
                 alone.append(piece)
-        self._later.update((piece, ids.tobytes()) for piece, ids in zip(alone, self._encode([" " + p for p in alone]), strict=True))
-        self._later.update(self._encode_joined(joined))
-        plain = {letters for letters, _ in words.values()}
-        known = {letters: self._later[letters] for letters in plain & self._later.keys()}
-        known |= self._encode_joined(list(plain - known.keys()), self._words)
-        self._later.update((piece, known[letters] + self._marks[mark]) for piece, (letters, mark) in words.items())
+        later = self._later
+        later.update((piece, ids.tobytes()) for piece, ids in zip(alone, self._encode([" " + p for p in alone]), strict=True))
+        later.update(self._encode_joined(joined))
+        later.update(self._encode_words(plain))
+        bare = {piece[:-1] for piece in marked}
+        known = {word: later[word] for word in bare & later.keys()}
+        known.update(self._encode_words([*(bare - known.keys())]))
+        later.update((piece, known[piece[:-1]] + self._marks[piece[-1]]) for piece in marked)
 
     def _forget(self) -> None:
         """Keep what came back since the last time, and the rest until the next time."""
@@ -90,6 +107,10 @@ class Encoder:
         self._again = set()
         self._first.clear()
 
+    def release(self) -> None:
+        """Forget what did not come back lately, so that an idle worker holds little memory."""
+        self._first, self._before, self._again = {}, {}, set()
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers; a null text has none."""
         if len(self._later) > REMEMBERED_PIECES:

@@ -19,6 +19,8 @@ from tillroll.llm.textarrays import LETTERS, TextBlock, text_blocks
 
 TRIGRAM_BITS = 16
 UNIT = 32
+#: Text at a time; every letter takes some fifty bytes of working memory.
+BLOCK_BYTES = 1 << 19
 ROUNDS = 25
 PENALTY = 3.0
 UNKNOWN = "und"
@@ -38,7 +40,7 @@ def trigrams(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: dict[str, np.ndarray] = {}
-    for part, block in text_blocks(batches, replace=LETTERS):
+    for part, block in text_blocks(batches, replace=LETTERS, block_bytes=BLOCK_BYTES):
         grams, firsts = trigrams(block)
         names = part.column("lang").dictionary_encode()
         codes = np.repeat(names.indices.to_numpy().astype(np.int64), np.diff(firsts))
@@ -118,7 +120,7 @@ def infer_mixtures(block: TextBlock, table: np.ndarray) -> tuple[np.ndarray, np.
 
 def _identify(names: list[str], table):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, block in text_blocks(batches, replace=LETTERS):
+        for part, block in text_blocks(batches, replace=LETTERS, block_bytes=BLOCK_BYTES):
             shares, best = infer_mixtures(block, table.value)
             known = shares[:, :-1]
             named = known.any(axis=1)

@@ -138,6 +138,8 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text", replace
             part = batch.slice(start, end - start)
             yield part, TextBlock(part.column(column), replace)
             start = end
+    # Workers are kept for later tasks, which need the memory more than an idle pool does.
+    pa.default_memory_pool().release_unused()
 
 
 def distinct_in_documents(hashes: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -66,6 +66,7 @@ def _count(vocabulary, rule: str, named: bool):
                     "doc_id": pa.array(ids, pa.int64()), "section": pa.array(names, pa.string()),
                     "start": np.concatenate(froms).astype(np.int64), "end": np.concatenate(tos).astype(np.int64),
                     "n_tokens": np.concatenate(counts)})
+        tokens.release()
     return run
 
 

@@ -42,6 +42,7 @@ def _encode(vocabulary, end_id: int | None):
             values = pa.array(np.frombuffer(b"".join(encoded), np.int32))
             yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "n_tokens": counts,
                                               "tokens": pa.ListArray.from_arrays(bounds, values)})
+        tokens.release()
     return run
 
 
