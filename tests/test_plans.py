@@ -45,3 +45,11 @@ def test_customer_stats_aggregate_before_the_join(spark):
     plan = _plan(reports.reporting_customer_stats(spark, f"{data_dir()}/sf0.01"))
     join_at = plan.index("Join")
     assert "HashAggregate" in plan[join_at:]
+
+
+def test_quality_report_reads_no_table_more_than_three_times(spark):
+    plan = _plan(checks.data_quality_report(spark, f"{data_dir()}/sf0.01"))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    assert len(scans) == 12
+    for table in ("customers", "products", "orders", "order_lines", "payments"):
+        assert 1 <= sum(f"/shop_{table}.parquet" in line for line in scans) <= 3

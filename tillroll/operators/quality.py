@@ -77,11 +77,14 @@ def table_defects(df: DataFrame, key: str, bad_values: Mapping[str, Column] | No
 def orphan_rows(children: Mapping[str, DataFrame], child_key: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Rows of each child table that an inner join to the parent would lose (``table_name``, ``bad_rows``).
 
-    The children are counted by key together, so the parent is read once for all."""
+    The children are counted by key together, so the parent is read once for all.
+    Spark would move an anti-join below that count and read it once per child."""
     keys = union_all([df.select(F.col(child_key).alias("_key"), *[F.lit(int(n == name)).alias(n) for n in children])
                       for name, df in children.items()])
-    parents = parent.where(F.col(parent_key).isNotNull()).select(F.col(parent_key).alias("_key")).distinct()
-    lost = keys.groupBy("_key").agg(*[F.sum(n).alias(n) for n in children]).join(parents, "_key", "left_anti")
+    parents = (parent.where(F.col(parent_key).isNotNull()).select(F.col(parent_key).alias("_key")).distinct()
+               .withColumn("_known", F.lit(True)))
+    lost = (keys.groupBy("_key").agg(*[F.sum(n).alias(n) for n in children])
+            .join(parents, "_key", "left").where(F.col("_known").isNull()))
     return (lost.agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in children])
             .unpivot([], list(children), "table_name", "bad_rows"))
 
