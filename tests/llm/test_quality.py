@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tillroll.llm import measures, quality_classifier, quality_rules
@@ -42,14 +43,31 @@ def test_exact_binomial_bound():
     assert quality_rules.most_exceeding(59, 0.05, 0.05) == 0
 
 
-def test_rules_reject_few_good_documents(spark, tables):
+@pytest.mark.parametrize("limit", [{}, {"false_rejection": 0.02}])
+def test_rules_reject_bad_documents_of_all_lengths(spark, tables, limit):
     docs, labels = (spark.read.parquet(f"{tables}/../sf0.1/{name}.parquet") for name in ("documents", "labels"))
-    ruled = quality_rules.apply_quality_rules(docs, labels, false_rejection=0.02).join(labels, "doc_id")
-    rates = {tuple(r)[:2]: r for r in ruled.groupBy((F.col("n_words").between(100, 999)).alias("certified"), "quality").agg(
-        F.avg((F.col("broken_rule").isNotNull() & ~F.col("base_failed")).cast("int")).alias("ruled"),
+    ruled = quality_rules.apply_quality_rules(docs, labels, **limit).join(labels, "doc_id")
+    ruled = ruled.withColumn("ruled", (F.col("broken_rule").isNotNull() & ~F.col("base_failed")).cast("int"))
+    assert ruled.where("quality = 1").agg(F.avg("ruled")).first()[0] <= limit.get("false_rejection", 0.005)
+    lost = {r.stratum: r.lost for r in ruled.where("quality = 0").groupBy(quality_rules.stratum().alias("stratum")).agg(
         F.avg((~F.col("kept")).cast("int")).alias("lost")).collect()}
-    assert rates[True, 1].ruled <= 0.02 and rates[True, 0].lost > 0.99
-    assert rates[False, 1].ruled == rates[False, 0].ruled == 0, "too few labels for a cutoff"
+    assert set(lost) == {0, 1, 2} and min(lost.values()) > 0.99
+
+
+def test_strata_with_few_labels_are_merged():
+    assert quality_rules.merged_strata([9000, 60000, 9000, 6, 0, 0], 0.005, 0.05)[2][0] == [2, 3, 4, 5]
+    assert [strata for strata, _ in quality_rules.merged_strata([371, 2659, 272, 0, 0, 0], 0.005, 0.05)] == [[0, 1, 2, 3, 4, 5]]
+    assert quality_rules.merged_strata([0, 300, 0, 0, 0, 0], 0.005, 0.05) == [([0, 1, 2, 3, 4, 5], 0)]
+
+
+def test_all_cutoffs_together_keep_the_limit():
+    """Cutoffs of independent even measures reject more than the limit in no more samples than the error allows."""
+    rng, rows, width, broken = np.random.default_rng(1), 2000, len(quality_rules.MEASURES), 0
+    [(_, steps)] = quality_rules.merged_strata([rows], 0.005, 0.05)
+    for _ in range(1000):
+        largest = np.sort(rng.random((rows, width)), axis=0)[::-1]
+        broken += 1 - np.prod([largest[(steps + width - 1 - at) // width - 1, at] for at in range(width)]) > 0.005
+    assert steps >= width and broken <= 65
 
 
 def test_nothing_is_rejected_without_labels(spark):
