@@ -3,8 +3,9 @@
 A language is a distribution of byte trigrams over letters, learned from all
 labelled texts.  Expectation-maximisation estimates the share of every language
 in a document; an even distribution joins in as noise.  Of the nested sets of
-languages with the largest shares, the one with the best penalised likelihood
-stands, so that a few loan words add no language.
+languages with the largest shares, the one with the best likelihood after a penalty
+for each language stands, so that a few loan words add no language.  A document's
+result depends on its own text only.
 """
 
 from __future__ import annotations
@@ -102,18 +103,31 @@ def infer_mixtures(block: TextBlock, table: np.ndarray) -> tuple[np.ndarray, np.
     top = logs.max(axis=1, keepdims=True)
     likelihood = np.exp(np.maximum(logs - top, -600))
 
-    def fit(allowed):
-        return _shares(likelihood, documents, first_unit, weights, allowed.astype(float))
-
-    full, _ = fit(np.ones((len(filled), table.shape[1])))
+    def fit(size, which):
+        """Shares and log likelihood with the ``size`` likeliest languages, for the documents of a mask."""
+        inside, own = which[documents], units[which]
+        return _shares(likelihood[inside], np.repeat(np.arange(len(own)), own), np.cumsum(own) - own, weights[inside],
+                       (rank[which] < size).astype(float))
+
+    # Without ranks yet, all languages take part.
+    rank, every = np.zeros((len(filled), table.shape[1])), np.ones(len(filled), dtype=bool)
+    full, most = fit(1, every)
+    # The log likelihood is concave in the shares, so its slopes at any point limit it everywhere.
+    slopes = likelihood / (full[documents] * likelihood).sum(axis=1, keepdims=True)
+    most = np.minimum(most + np.add.reduceat(slopes, first_unit).max(axis=1) - units, 0)
     rank = np.argsort(np.argsort(-full, axis=1, kind="stable"), axis=1)
-    chosen, reached = fit(rank < 1)
+    penalty = PENALTY * np.log1p(counts[filled])
+    chosen, reached = fit(1, every)
     for size in range(2, table.shape[1] + 1):
-        shares, score = fit(rank < size)
-        better = score - reached > PENALTY * np.log1p(counts[filled])
-        if not better.any():
+        cost = penalty * (size - 1)
+        able = most - cost > reached
+        if not able.any():
             break
-        chosen[better], reached[better] = shares[better], score[better]
+        shares, score = fit(size, able)
+        score -= cost[able]
+        better = score > reached[able]
+        at = np.flatnonzero(able)[better]
+        chosen[at], reached[at] = shares[better], score[better]
     all_shares[filled] = chosen
     return all_shares, best
 
