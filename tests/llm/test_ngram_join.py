@@ -69,6 +69,14 @@ def test_same_groups_as_all_pairs_on_documents(spark, tables):
     assert found == _all_pairs(rows, 4, 85)
 
 
+def test_links_count_once_with_more_blocks_than_sets(spark, monkeypatch):
+    """Few texts that are long for their blocks: most blocks hold one set or none."""
+    monkeypatch.setattr(ngram_join, "BLOCK_SHINGLES", 40)
+    rows = [(i, " ".join([f"w{n}" for n in range(60)] + ["end"] * (i > 0) + [f"own{i}"])) for i in range(12)]
+    found = ngram_join.ngram_jaccard_join(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85).collect()
+    assert {r.doc_id: (r.component_id, r.n_linked_sets) for r in found} == {i: (0, 11) for i in range(12)}
+
+
 def test_signatures_meet_for_every_linked_pair():
     """Linked sets share a signature even when each leaves as many crowded ones as it may."""
     rng = np.random.default_rng(3)

@@ -211,10 +211,10 @@ def _share_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield _longs(set_key=sets[tied], anchor=anchor[tied], crowded=(place[tied] >= CROWDED).astype(np.int64), spare=spare[tied])
 
 
-def _links_of_cell(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def _links_of_cell(sets: list[np.ndarray], sides: np.ndarray, two: bool, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """For sets of one or two blocks: a set that each one reaches by links, and each one's number of links.
 
-    Pairs of two different blocks count only across them.
+    In a cell of two different blocks (``two``) only pairs across them count.
     """
     count = len(sets)
     sizes = np.array([len(s) for s in sets])
@@ -223,7 +223,7 @@ def _links_of_cell(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> t
     order = np.argsort(tokens, kind="stable")
     posted, starts = owners[order], np.searchsorted(tokens[order], np.arange(tokens.max() + 2))
     root, degree = np.arange(count), np.zeros(count, np.int64)
-    two, begins = sides.min() != sides.max(), np.concatenate([[0], np.cumsum(sizes)])
+    begins = np.concatenate([[0], np.cumsum(sizes)])
     for this in range(1, count):
         own = tokens[begins[this]:begins[this + 1]]
         own = own[starts[own + 1] - starts[own] > 1]
@@ -246,24 +246,25 @@ def _links_of_cell(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> t
 
 def _verify(percent: int):
     """Check all pairs of each cell; rows come sorted by cell, so one cell at a time is in memory."""
-    def links(rows: list[tuple]) -> pa.RecordBatch:
+    def links(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
+        two = bool(rows) and rows[0][1] != rows[0][2]
+        if len(rows) < 2 or two and len({row[5] for row in rows}) < 2:
+            return
         keys = np.array([row[3] for row in rows])
         root, degree = _links_of_cell([np.frombuffer(row[4], np.uint64) for row in rows],
-                                      np.array([row[5] for row in rows]), percent)
-        return _longs(set_key=keys, reached=keys[root], links=degree)
+                                      np.array([row[5] for row in rows]), two, percent)
+        yield _longs(set_key=keys, reached=keys[root], links=degree)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cell, rows = None, []
         for batch in batches:
             for row in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 if row[:3] != cell:
-                    if len(rows) > 1:
-                        yield links(rows)
+                    yield from links(rows)
                     cell, rows = row[:3], []
                 if not rows or rows[-1][3] != row[3]:
                     rows.append(row)
-        if len(rows) > 1:
-            yield links(rows)
+        yield from links(rows)
     return run
 
 
