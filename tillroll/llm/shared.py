@@ -17,6 +17,25 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_ids(docs: DataFrame) -> DataFrame:
+    """Give rows without a ``doc_id`` (a long) one made from their text: equal texts get equal ids, of 2**62 or more."""
+    made = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    return docs.withColumn("doc_id", F.coalesce("doc_id", made))
+
+
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """Of rows with the same ``doc_id``, keep the smallest by all columns in order.
+
+    Only repeated rows are grouped; a table without any is returned as it is.
+    """
+    repeated = saved(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
+    if not repeated.head(1):
+        return docs
+    row = F.min(F.struct(*[c for c in docs.columns if c != "doc_id"])).alias("row")
+    chosen = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(row).select("doc_id", "row.*")
+    return saved(docs.join(repeated, "doc_id", "left_anti").unionByName(chosen).select(docs.columns), "unique")
+
+
 def key_bitmap(keys: DataFrame, column: str, bits: int = BITMAP_BITS) -> np.ndarray:
     """A bit for each value of the low ``bits`` bits that occurs in a column of longs.
 
