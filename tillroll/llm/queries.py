@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tillroll.llm import (decontamination, language, mixing, ngram_join, quality_classifier, quality_rules, token_counts,
-                          token_table, url_filter, warc)
+from tillroll.llm import (decontamination, language, mixing, ngram_join, quality_classifier, quality_rules, simhash,
+                          token_counts, token_table, url_filter, warc)
 from tillroll.session import new_work_dir
 
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
@@ -81,6 +81,12 @@ def linked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ngram_join.ngram_jaccard_join(_table(spark, sf_dir, "documents"), width=4, percent=85)
 
 
+def fingerprint_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents whose fingerprints of three-word shingles differ in at most three bits."""
+    groups = simhash.simhash_groups(_table(spark, sf_dir, "documents"), width=3)
+    return groups.select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Language of every document; those of one fold in three teach nothing."""
     docs, held_out = _table(spark, sf_dir, "documents"), _fold(3) == 1
