@@ -21,9 +21,11 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from tillroll.llm.shared import connected_components, saved
+from tillroll.operators.joins import join_dimension
 
 MOST_BITS = 3
 MOST_COMPARED = 2048
+MOST_SENT = 1_000_000
 SEED = 42
 _CHUNK = 1 << 15
 
@@ -129,7 +131,8 @@ def link_fingerprints(prints: DataFrame, most_compared: int = MOST_COMPARED) ->
         ties.append(shared.where(f"sharing = 2 AND bit_count(a ^ b) <= {MOST_BITS}").select("a", "b"))
         last = width == 16
         compared = shared.where("sharing > 2" if last else f"sharing BETWEEN 3 AND {most_compared}").select("signature")
-        ties.append(variants.join(compared, "signature").select("signature", "bits").repartition("signature")
+        # Few signatures are sent to all tasks, which spares a second shuffle of the variants.
+        ties.append(join_dimension(variants, compared, "signature", broadcast_limit=MOST_SENT).select("signature", "bits").repartition("signature")
                     .sortWithinPartitions("signature").mapInArrow(_link_within, "a long, b long"))
         crowded = shared.where(f"sharing > {most_compared}").select("signature")
         if last or not crowded.head(1):
