@@ -96,3 +96,13 @@ def test_classifier_without_trusted_documents(spark):
 def test_prior_estimate():
     good, bad = np.array([0, 1, 9, 90.0]), np.array([80, 15, 5, 0.0])
     assert abs(quality_classifier.estimate_prior(good, 7 * good + 3 * bad) - 0.7) < 0.01
+
+
+def test_texts_without_words_fail_although_cutoffs_exist(spark):
+    """Made-up texts: 3,000 labelled good ones certify cutoffs, the others have nothing to measure."""
+    good = [(i, " ".join(f"word{(i * k) % 97}" for k in range(1, 40))) for i in range(3000)]
+    docs = spark.createDataFrame(good + [(5000, None), (5001, ""), (5002, " \n\t"), (5003, "|" * 50 + " word" * 30)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1) for i, _ in good], "doc_id long, quality int")
+    found = {r.doc_id: r for r in quality_rules.apply_quality_rules(docs, labels).where("doc_id >= 5000").collect()}
+    assert all(found[i].base_failed and not found[i].kept for i in (5000, 5001, 5002))
+    assert not found[5003].kept

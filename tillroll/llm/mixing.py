@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from tillroll.llm.shared import saved
+from tillroll.llm.shared import saved, unused_name
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (1.0, 2.0, 3.0)
@@ -149,5 +149,6 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int
 
 def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
     """The documents as often as a mix takes them, with their columns unchanged; each ``doc_id`` must be unique."""
-    copies = mix.where("copies > 0").select(F.col("doc_id").alias("_taken"), F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy"))
-    return docs.join(copies, F.col("doc_id") == F.col("_taken")).select([docs[c] for c in docs.columns])
+    taken = unused_name(docs)
+    copies = mix.where("copies > 0").select(F.col("doc_id").alias(taken), F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return docs.join(copies, F.col("doc_id") == F.col(taken)).select([docs[c] for c in docs.columns])

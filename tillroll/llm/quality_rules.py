@@ -26,11 +26,11 @@ STEPS = 1000
 STRATA = 6
 #: Measures as shares from 0 to 1; the larger, the worse.
 MEASURES = {
-    "symbols": "n_symbols / word_chars",
-    "capitals": "n_upper / word_chars",
-    "exclamations": "n_exclaims / n_words",
-    "doubled_words": "n_doubled / n_words",
-    "repeated_windows": "n_repeat_words / n_words",
+    "symbols": "try_divide(n_symbols, word_chars)",
+    "capitals": "try_divide(n_upper, word_chars)",
+    "exclamations": "try_divide(n_exclaims, n_words)",
+    "doubled_words": "try_divide(n_doubled, n_words)",
+    "repeated_windows": "try_divide(n_repeat_words, n_words)",
 }
 
 

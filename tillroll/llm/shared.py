@@ -23,6 +23,11 @@ def with_ids(docs: DataFrame) -> DataFrame:
     return docs.withColumn("doc_id", F.coalesce("doc_id", made))
 
 
+def unused_name(df: DataFrame) -> str:
+    """A column name that the table does not have: one longer than all of its own."""
+    return "_" + max(df.columns, key=len)
+
+
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """Of rows with the same ``doc_id``, keep the smallest by all columns in order.
 
