@@ -315,3 +315,52 @@ def test_last_failed_run_is_finished_without_new_files(spark, scratch, monkeypat
     got = {r["order_date"]: (r["total_sales"], r["total_orders"]) for r in summary.collect()}
     assert got == _expected_current_summary(fixtures.ORDER_ROWS)
     assert _raw_and_fact_rows(wh) == _all_rows()
+
+
+def _latest(rows, key=0):
+    """Latest landed row per non-null key; the landing time comes last."""
+    out = {}
+    for row in rows:
+        if row[key] is not None and (row[key] not in out or row[-1] >= out[row[key]][-1]):
+            out[row[key]] = row
+    return out
+
+
+def _expected_wide():
+    customers, products, orders = (_latest(r) for r in (fixtures.CUSTOMER_ROWS, fixtures.PRODUCT_ROWS, fixtures.ORDER_ROWS))
+    wide = []
+    for order_id, product_id, quantity, line_total, *_ in fixtures.LINE_ROWS:
+        order, product = orders.get(order_id), products.get(product_id)
+        customer = order and customers.get(order[1])
+        if order and product and customer:
+            for method, amount in [r[1:3] for r in fixtures.PAYMENT_ROWS if r[0] == order_id] or [(None, None)]:
+                wide.append((order_id, order[3], order[4], *product[1:5], quantity, line_total, *customer[1:3], *customer[4:7], method, amount))
+    return sorted(wide, key=repr)
+
+
+@pytest.mark.parametrize("full_until, then", [
+    ("2024-01-04 12:00:00", []), ("2024-01-01 11:30:00", ["2024-01-03 00:00:00"]), (None, ["2024-01-04 07:30:00"])])
+def test_gold_equals_current_data_after_any_full_and_incremental_runs(spark, scratch, full_until, then):
+    wh = _wh(spark, scratch)
+    if full_until:
+        stages.full_run(stages.RunContext(wh, "full"), _landed_before(spark, full_until))
+    for end in [*then, "2024-02-01 00:00:00", "2024-02-01 00:00:00"]:
+        stages.incremental_run(spark, _landed_before(spark, end), Warehouse(spark, wh.root), days_per_run=10)
+    wh = Warehouse(spark, wh.root)
+    wide = wh.read("gold", "reporting_sales_wide").drop("order_date", "batch_id", "aggregation_timestamp")
+    assert sorted((tuple(r) for r in wide.collect()), key=repr) == _expected_wide()
+    summary = wh.read("gold", "sales_summary_daily").collect()
+    assert {r["order_date"]: (r["total_sales"], r["total_orders"]) for r in summary} == _expected_current_summary(fixtures.ORDER_ROWS)
+    customers, orders = _latest(fixtures.CUSTOMER_ROWS), _latest(fixtures.ORDER_ROWS).values()
+    stats = {r["customer_id"]: (r["total_spend"], r["orders_count"], r["email"]) for r in wh.read("gold", "reporting_customer_stats").collect()}
+    assert stats == {c: (sum((o[4] or 0 for o in orders if o[1] == c), Decimal(0)), sum(o[1] == c for o in orders), customers[c][3])
+                     for c in customers if any(o[1] == c for o in orders)}
+
+
+def test_only_affected_orders_are_rebuilt_in_the_wide_table(spark, scratch):
+    wh = _wh(spark, scratch)
+    # After the first run only O2 is delivered again, and O6, whose customer is unknown.
+    for end in ("2024-01-04 06:00:00", "2024-02-01 00:00:00"):
+        stages.incremental_run(spark, _landed_before(spark, end), Warehouse(spark, wh.root), days_per_run=10)
+    batches = {r["order_id"]: r["batch_id"] for r in Warehouse(spark, wh.root).read("gold", "reporting_sales_wide").collect()}
+    assert set(batches) == {"O1", "O2"} and batches["O1"] < batches["O2"]

@@ -134,12 +134,14 @@ def extract_to_raw(ctx: RunContext, sources) -> StageReport:
 
 def _write_all(ctx: RunContext, report: StageReport, zone: str, frames: dict[str, DataFrame],
                replace: bool = True, until: datetime | None = None) -> StageOutcome:
-    """Write a stage's tables concurrently and record them with one append."""
+    """Write a stage's tables concurrently and record them with one append.
+
+    ``until`` is the greatest landing time that tables without one of their own reflect."""
     wh = ctx.warehouse
 
     def writer(name: str, df: DataFrame):
         if replace:
-            return lambda: wh.replace(df, zone, name, ctx.batch_id)
+            return lambda: wh.replace(df, zone, name, ctx.batch_id, until)
         return lambda: wh.append_batch(df, zone, name, ctx.batch_id)
 
     with wh.recording_together():
@@ -312,12 +314,15 @@ def incremental_increment(ctx: RunContext, frames: dict[str, DataFrame], lower:
                               ("dim_products", "products", "product_id")):
             if raw not in frames:
                 continue
-            rows = _dim_rows(pending_rows(raw, audit.bookmark("Load_Dimensions")), dim, ctx)
             current = wh.read_optional("curated", dim)
-            if current is None:
-                new_dims[dim] = latest_per_key(rows.where(F.col(key).isNotNull()), key, "landed_at")
+            if merge.holds_latest(current, key):
+                rows = _dim_rows(pending_rows(raw, audit.bookmark("Load_Dimensions")), dim, ctx)
+                merged = merge.scd1_merge(current, rows.select(*current.columns), key)
             else:
-                new_dims[dim] = merge.scd1_merge(current, rows.select(*current.columns), key)
+                # A full load keeps the first delivered rows, so the latest come from all of Raw.
+                rows = _dim_rows(pending_rows(raw, INITIAL_BOOKMARK), dim, ctx)
+                merged = latest_per_key(rows.where(F.col(key).isNotNull()), key, "landed_at")
+            new_dims[dim] = merge.marked_latest(merged, key)
         outcome = _write_all(ctx, StageReport("Load_Dimensions"), "curated", new_dims)
         return StageOutcome(outcome.rows, recorded_max_landed(wh, "raw", ["customers", "products"]))
 
@@ -328,7 +333,8 @@ def incremental_increment(ctx: RunContext, frames: dict[str, DataFrame], lower:
             _upsert_state["before"] = current
             _upsert_state["before_batch"] = wh.info("curated", "fact_orders").batch_id
         _upsert_state["delta"] = delta
-        new_orders = merge.upsert_by_key(current if current is not None else delta.limit(0), delta, "order_id")
+        new_orders = merge.marked_latest(
+            merge.upsert_by_key(current if current is not None else delta.limit(0), delta, "order_id"), "order_id")
         # Lines and payments keep the Raw batch they landed in as their
         # partition, so re-running a batch replaces rather than repeats them.
         appended = {}
@@ -352,8 +358,9 @@ def incremental_increment(ctx: RunContext, frames: dict[str, DataFrame], lower:
         summary_info = wh.info("gold", "sales_summary_daily")
         # The summary can be refreshed by period only if it was built from the
         # very fact_orders version this run merged into; after an earlier run
-        # failed between its fact and Gold stages it is recomputed in full.
-        in_step = (summary_info is not None and "before" in _upsert_state
+        # failed between its fact and Gold stages it is recomputed in full, and so
+        # is one over a full load, which counts every delivered version of an order.
+        in_step = (summary_info is not None and merge.holds_latest(_upsert_state.get("before"), "order_id")
                    and summary_info.batch_id == _upsert_state.get("before_batch"))
         if summary is None or not in_step:
             new_summary = gold.sales_summary_daily(current_orders, ctx.batch_id, ctx.run_ts)
@@ -369,8 +376,12 @@ def incremental_increment(ctx: RunContext, frames: dict[str, DataFrame], lower:
         tables = {"sales_summary_daily": new_summary}
         if refresh_reports:
             built = gold_tables(wh, ctx.batch_id, ctx.run_ts)
-            tables.update({name: built[name] for name in ("reporting_sales_wide", "reporting_customer_stats")})
-        outcome = _write_all(ctx, StageReport("Aggregate_Gold"), "gold", tables)
+            tables["reporting_customer_stats"] = built["reporting_customer_stats"]
+            refreshed_wide = _refreshed_wide(ctx, upper)
+            tables["reporting_sales_wide"] = merge.marked_latest(
+                built["reporting_sales_wide"] if refreshed_wide is None else refreshed_wide, "order_id")
+        outcome = _write_all(ctx, StageReport("Aggregate_Gold"), "gold", tables,
+                             until=recorded_max_landed(wh, "raw", RAW_TABLES))
         return StageOutcome(outcome.rows, recorded_max_landed(wh, "raw", ["orders"]))
 
     _upsert_state: dict[str, DataFrame] = {}
@@ -380,6 +391,20 @@ def incremental_increment(ctx: RunContext, frames: dict[str, DataFrame], lower:
     audit.run_stage("Aggregate_Gold", "Gold", ctx.batch_id, gold_work)
 
 
+def _refreshed_wide(ctx: RunContext, upper: datetime) -> DataFrame | None:
+    """The wide table brought up to date with the Raw rows landed since it was built;
+    None if it was not built over current data or a source has never been loaded."""
+    wh = ctx.warehouse
+    info, wide = wh.info("gold", "reporting_sales_wide"), wh.read_optional("gold", "reporting_sales_wide")
+    changed = {name: wh.read_optional("raw", name) for name in RAW_TABLES}
+    if not merge.holds_latest(wide, "order_id") or info.max_landed_at is None or None in changed.values():
+        return None
+    changed = {name: _window(rows, info.max_landed_at, upper) for name, rows in changed.items()}
+    facts = [wh.read("curated", name) for name in ("fact_orders", "fact_order_lines", "dim_products", "dim_customers", "fact_payments")]
+    return gold.refreshed_sales_wide(wide, changed, *facts, ctx.batch_id, ctx.run_ts, product_rows=_rows(wh, "dim_products"),
+                                     customer_rows=_rows(wh, "dim_customers"))
+
+
 def _dim_rows(changes: DataFrame, dim: str, ctx: RunContext) -> DataFrame:
     """Raw dimension rows shaped like the dimension table (no dedup)."""
     cols = curated.DIM_CUSTOMER_COLUMNS if dim == "dim_customers" else curated.DIM_PRODUCT_COLUMNS
@@ -410,13 +435,15 @@ def incremental_run(spark: SparkSession, sources, warehouse: Warehouse, days_per
     order facts by key (latest landed row wins), appends its lines and
     payments once, refreshes the touched days of the daily summary and then
     advances the bookmarks.  Without new days it finishes a last run that
-    failed.  The end state does not depend on how the days are grouped.  Returns the final daily summary."""
+    failed, and brings tables of a full load to the latest delivered rows.  The end state does not depend on how the days are grouped.  Returns the final daily summary."""
     frames = {n: df for n in RAW_TABLES if (df := sources.read(n)) is not None}
     since = AuditLog(warehouse).bookmark("Extract_Source_to_Raw")
     days = pending_days(frames, since)
     ends = [datetime.combine(days[min(i + days_per_run, len(days)) - 1] + timedelta(days=1), datetime.min.time())
             for i in range(0, len(days), days_per_run)]
-    if not ends and not _last_run_finished(AuditLog(warehouse)):
+    loaded = warehouse.read_optional("curated", "fact_orders")
+    if not ends and (not _last_run_finished(AuditLog(warehouse))
+                     or loaded is not None and not merge.holds_latest(loaded, "order_id")):
         ends = [since + timedelta(microseconds=1)]
     for upper in ends:
         # A batch is named by the bookmark it starts from: a retry replaces its own

@@ -84,6 +84,28 @@ def reporting_sales_wide(fact_orders: DataFrame, fact_order_lines: DataFrame, di
     return stamp(select_existing(wide, WIDE_COLUMNS), batch_id, run_ts)
 
 
+def refreshed_sales_wide(wide: DataFrame, changed: dict[str, DataFrame], fact_orders: DataFrame, fact_order_lines: DataFrame,
+                         dim_products: DataFrame, dim_customers: DataFrame, fact_payments: DataFrame, batch_id: str,
+                         run_ts: datetime | None = None, product_rows: int | None = None,
+                         customer_rows: int | None = None) -> DataFrame:
+    """The wide table with the rows of affected orders built anew; all others keep their rows and stamps.
+
+    ``changed`` has the rows delivered since ``wide`` was built, by source.  They affect
+    the orders they name, those of a delivered customer, and those with a delivered product."""
+    def naming(rows: DataFrame, source: str, key: str) -> DataFrame:
+        return rows.join(changed[source].select(key).distinct(), key, "left_semi").select("order_id")
+
+    affected = changed["orders"].select("order_id")
+    for ids in (changed["order_lines"].select("order_id"), changed["payments"].select("order_id"),
+                naming(fact_orders, "customers", "customer_id"), naming(fact_order_lines, "products", "product_id")):
+        affected = affected.unionByName(ids)
+    affected = affected.distinct()
+    orders, lines, payments = (t.join(affected, "order_id", "left_semi") for t in (fact_orders, fact_order_lines, fact_payments))
+    rebuilt = reporting_sales_wide(orders, lines, dim_products, dim_customers, payments, batch_id, run_ts,
+                                   product_rows=product_rows, customer_rows=customer_rows)
+    return wide.join(affected, "order_id", "left_anti").select(*wide.columns).unionByName(rebuilt)
+
+
 def customer_order_totals(fact_orders: DataFrame) -> DataFrame:
     """Per non-null customer_id: first/last order time, lifetime spend, order rows.
 

@@ -187,14 +187,16 @@ class Warehouse:
         got = obs.get
         return int(got.get("rows", 0) or 0), got.get("max_landed_at")
 
-    def replace(self, df: DataFrame, zone: str, table: str, batch_id: str) -> WriteResult:
-        """Write ``df`` as the new version of a table; counted during the write."""
+    def replace(self, df: DataFrame, zone: str, table: str, batch_id: str, until: datetime | None = None) -> WriteResult:
+        """Write ``df`` as the new version of a table; counted during the write.
+
+        ``until`` is the greatest landing time the rows reflect, where they do not carry one."""
         stamp = utc_now().strftime("%Y%m%dT%H%M%S%f")
         path = f"{self.root}/{zone}/{table}/v-{stamp}-{uuid.uuid4().hex[:8]}"
         by = ["batch_id"] if grows_by_batch(zone, table) and "batch_id" in df.columns else []
         rows, max_landed = self._observed_write(
             df, lambda d: d.write.mode("errorifexists").partitionBy(*by).parquet(path), f"replace {zone}.{table}")
-        result = WriteResult(path, rows, max_landed, schema=df.schema.json())
+        result = WriteResult(path, rows, max_landed or until, schema=df.schema.json())
         self._record(zone, table, result, batch_id)
         return result
 
