@@ -103,6 +103,15 @@ BOOKMARKS = T.StructType([
     T.StructField("updated_at", T.TimestampNTZType()),
 ])
 
+# Append-only record of loaded drop files; the latest row per source and path is current.
+LOADED_FILES = T.StructType([
+    T.StructField("source", T.StringType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("modified_at", T.TimestampType()),
+    T.StructField("length", T.LongType()),
+    T.StructField("loaded_at", T.TimestampNTZType()),
+])
+
 # The four audited stages and their layers, in run order.
 STAGES = [
     ("Extract_Source_to_Raw", "Raw"),
