@@ -54,6 +54,14 @@ def parse_order_time(c: str | Column, what: str = "order_date") -> Column:
     )
 
 
+def is_unusable_order_time(c: str | Column) -> Column:
+    """True where ``parse_order_time`` gives null or would fail."""
+    t = F.trim(_col(c))
+    parsed = F.when(F.length(t) == 10, F.try_to_timestamp(t, F.lit("yyyy-MM-dd"))) \
+        .otherwise(F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss")))
+    return is_null_token(c) | parsed.isNull()
+
+
 def coerce_money(c: str | Column) -> Column:
     """Raw amount text to ``decimal(18,2)``; anything but a plain number is null.
 

@@ -155,13 +155,20 @@ def _write_all(ctx: RunContext, report: StageReport, zone: str, frames: dict[str
     return StageOutcome(total, until)
 
 
-def load_dimensions(ctx: RunContext) -> StageReport:
-    """Build dim_customers and dim_products from Raw (first delivered row per key)."""
+def _raw_rows(wh: Warehouse, name: str, only: str | None) -> DataFrame:
+    rows = wh.read("raw", name)
+    return rows if only is None else rows.where(only)
+
+
+def load_dimensions(ctx: RunContext, only: str | None = None) -> StageReport:
+    """Build dim_customers and dim_products from Raw (first delivered row per key).
+
+    ``only`` is a SQL condition that Raw rows must meet."""
     report = StageReport("Load_Dimensions")
 
     def work() -> StageOutcome:
         wh = ctx.warehouse
-        raw_c, raw_p = wh.read("raw", "customers"), wh.read("raw", "products")
+        raw_c, raw_p = _raw_rows(wh, "customers", only), _raw_rows(wh, "products", only)
         dims = {
             "dim_customers": curated.dim_customers(raw_c, ctx.batch_id, ctx.run_ts, True, keep_landed_at=True),
             "dim_products": curated.dim_products(raw_p, ctx.batch_id, ctx.run_ts, True, keep_landed_at=True),
@@ -173,17 +180,19 @@ def load_dimensions(ctx: RunContext) -> StageReport:
     return report
 
 
-def load_facts(ctx: RunContext) -> StageReport:
-    """Build the three fact tables from Raw; an unparseable order date fails the stage."""
+def load_facts(ctx: RunContext, only: str | None = None) -> StageReport:
+    """Build the three fact tables from Raw; an unparseable order date fails the stage.
+
+    ``only`` is a SQL condition that Raw rows must meet."""
     report = StageReport("Load_Facts")
 
     def work() -> StageOutcome:
         wh = ctx.warehouse
         facts = {
-            "fact_orders": curated.fact_orders(wh.read("raw", "orders"), ctx.batch_id, ctx.run_ts, True),
-            "fact_order_lines": curated.fact_order_lines(wh.read("raw", "order_lines"), ctx.batch_id,
+            "fact_orders": curated.fact_orders(_raw_rows(wh, "orders", only), ctx.batch_id, ctx.run_ts, True),
+            "fact_order_lines": curated.fact_order_lines(_raw_rows(wh, "order_lines", only), ctx.batch_id,
                                                          ctx.run_ts, True),
-            "fact_payments": curated.fact_payments(wh.read("raw", "payments"), ctx.batch_id, ctx.run_ts, True),
+            "fact_payments": curated.fact_payments(_raw_rows(wh, "payments", only), ctx.batch_id, ctx.run_ts, True),
         }
         return _write_all(ctx, report, "curated", facts)
 

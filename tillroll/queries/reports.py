@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.text import coerce_money, parse_order_time, standardize_text
 from tillroll.operators.dedup import latest_per_key
-from tillroll.plans import curated, gold, marts
+from tillroll.plans import curated, gold, history, marts
 from tillroll.queries.sources import REPORT_BATCH_ID, source
 
 
@@ -226,3 +226,30 @@ def payment_status_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly counts of unpaid, underpaid, overpaid and settled current orders."""
     balance = order_payment_balance(spark, source_dir)
     return marts.payment_status_by_month(balance, _current_orders_parsed(spark, source_dir))
+
+
+def product_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every catalog revision with the period its price was current."""
+    return history.product_price_history(source(spark, source_dir, "products"))
+
+
+def dimension_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fields of customers that changed between delivered versions."""
+    return history.dimension_change_log(source(spark, source_dir, "customers"), "customer_id",
+                                        ["first_name", "last_name", "email", "city", "state", "segment"])
+
+
+def discounts_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue per category at list price and as charged."""
+    return history.discounts_by_month(source(spark, source_dir, "order_lines"), _current_orders_parsed(spark, source_dir),
+                                      source(spark, source_dir, "products"))
+
+
+def refund_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly returned and cancelled orders and refunded lines, apart from sales."""
+    return history.refund_summary(_current_orders_parsed(spark, source_dir), source(spark, source_dir, "order_lines"))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product pairs by the orders that hold both, with their lift."""
+    return history.products_bought_together(source(spark, source_dir, "order_lines"))

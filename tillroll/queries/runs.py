@@ -12,7 +12,7 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.jobs import stages
+from tillroll.jobs import quarantine, stages
 from tillroll.jobs.audit_log import AuditLog
 from tillroll.operators.quality import union_all
 from tillroll.plans import audit, browse, reconcile
@@ -145,6 +145,11 @@ def incremental_run(spark: SparkSession, source_dir: str) -> DataFrame:
     return stages.incremental_run(spark, sources(spark, source_dir), wh, days_per_run=CATCH_UP_DAYS)
 
 
+def load_with_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load all sources with unusable rows set aside; rows per drop file by what became of them."""
+    return quarantine.load_with_quarantine(_context(spark), sources(spark, source_dir))
+
+
 def watermark_advance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the order delta after the recorded Load_Facts bookmark and advance it.
 
