@@ -12,6 +12,14 @@ def _shingles(text):
     return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
 
 
+def _holds(text, item):
+    """Whether a text has 0.8 of an item's shingles, or all words of a shorter item in a row."""
+    words, own = (text or "").lower().split(), (item or "").lower().split()
+    if len(own) < 5:
+        return bool(own) and any(words[i:i + len(own)] == own for i in range(len(words)))
+    return len(_shingles(item) & _shingles(text)) >= 0.8 * len(_shingles(item))
+
+
 def test_same_pairs_as_brute_force(spark, tables):
     """Invented documents: items whole, cut, edited, torn apart, or absent."""
     rng = random.Random(2)
@@ -25,9 +33,11 @@ def test_same_pairs_as_brute_force(spark, tables):
         half = len(words) // 2
         docs += [text, salad(2000) + " " + text.upper() + "\n" + salad(500), salad(40) + " " + " ".join(words[:-len(words) // 7 or None]),
                  " ".join(words[:half]) + " " + salad(900) + " " + " ".join(words[half:]), " ".join(words[:half])]
+    items += [(94, "Too  SHORT"), (95, "words"), (96, docs[5].split()[7]), (97, " ".join(docs[5].split()[-4:]))]
+    docs += ["it is\ttoo short.", "much too short", "too\nfew words"]
     docs = list(enumerate(docs))
-    expected = {(d, i) for d, text in docs for i, item in items
-                if (s := _shingles(item)) and len(s & _shingles(text)) / len(s) >= 0.8}
+    expected = {(d, i) for d, text in docs for i, item in items if _holds(text, item)}
+    assert {94, 95, 96, 97} <= {i for _, i in expected}
     frame = spark.createDataFrame([(d, t, 0) for d, t in docs + docs[:9]], "doc_id long, text string, item_id int").repartition(3)
     rows = find_contained_items(frame, spark.createDataFrame(items + items[:2], "item_id long, text string")).collect()
     assert sorted((r.doc_id, r.item_id) for r in rows) == sorted(expected)
@@ -45,3 +55,9 @@ def test_same_pairs_on_documents(spark, tables):
 def test_no_items(spark):
     docs = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string")
     assert find_contained_items(docs, spark.createDataFrame([], "item_id long, text string")).count() == 0
+
+
+def test_only_short_items(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f"), (2, "b a"), (3, None)], "doc_id long, text string")
+    found = find_contained_items(docs, spark.createDataFrame([(7, "A b"), (8, " ")], "item_id long, text string"))
+    assert [tuple(r) for r in found.collect()] == [(1, 7, 1.0)]

@@ -46,6 +46,20 @@ def test_words_of_blocked_hosts_decide_elsewhere(spark):
     assert (found[30].verdict, found[31].verdict) == ("block", "allow")
 
 
+def test_a_rules_own_words_teach_nothing(spark):
+    """Invented urls: all that rules block are under net, yet other words decide about the rest of net."""
+    urls = [f"http://{w}.com/en/{i}" for i in range(5) for w in ("garden", "music")] + [f"http://{w}.net/es/{i}" for i in range(5) for w in ("cheap", "pills")]
+    urls += ["http://garden.net/de/", "http://musicgarden.net/it/", "http://pills.net/de/"]
+    pages = spark.createDataFrame([(i, u, "garden music cheap pills " * 9) for i, u in enumerate(urls)], "page_id long, url string, html string")
+    found = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, RULES).collect()}
+    assert [found[i] for i in (20, 21, 22)] == ["allow", "allow", "block"]
+
+
+def test_long_words_in_hosts():
+    word = "donaudampfschifffahrtsgesellschaft"
+    assert url_filter.segment(word + "pills", {word: 3, "pills": 40}, 10000) == [word, "pills"]
+
+
 def test_no_pages_and_no_rules(spark):
     assert url_filter.judge_urls(spark.createDataFrame([], "page_id long, url string, html string"), RULES).count() == 0
     pages = spark.createDataFrame([(1, "http://a.b/", None)], "page_id long, url string, html string")

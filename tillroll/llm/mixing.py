@@ -86,6 +86,8 @@ def balance(counts: DataFrame, targets: DataFrame, most: float) -> DataFrame:
                               "low", "high", error.alias("error")), "balance")
         if not state.where(F.col("error") > TOLERANCE).where("high IS NULL OR low IS NULL OR high - low > 1e-9 * abs(high)").head(1):
             break
+    else:
+        raise RuntimeError(f"rates did not reach their targets within {MOST_STEPS} steps")
     return state.select("source", "mean", "multiplier")
 
 

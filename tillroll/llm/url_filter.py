@@ -4,7 +4,8 @@ Host names run words together.  A unigram model splits them: every piece of a ho
 that occurs as a word in the pages' text gets its frequency there, and the most
 probable sequence of pieces (Viterbi) gives the words.  A multinomial naive Bayes
 model of these words and those of the path, learned from the URLs that a rule
-decides, judges the rest.
+decides, judges the rest.  What a rule names itself teaches nothing: the model sees
+only the parts of host and path beyond it.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 from tillroll.llm.shared import in_bitmap, key_bitmap, saved
 from tillroll.llm.textarrays import LETTERS, TextBlock, text_blocks
 
-LONGEST_WORD = 20
+# No part of a host name between dots is longer.
+LONGEST_WORD = 63
 TOKEN_BUCKETS = 1 << 16
 _RUN = re.compile("[a-z]+")
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -124,18 +126,24 @@ def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
 
     Takes ``page_id``, ``url`` and ``html`` and ignores other columns.  ``rules`` maps rules
     to ``allow`` or ``block``; the longest that fits decides, else ``score``, the log odds
-    of block.  Without URLs that rules allow and others that they block there is
+    of block by the parts of the URL that no rule names.  Every repeated row
+    counts and gets its own verdict.  Without URLs that rules allow and others that they block there is
     nothing to learn, and what no rule decides gets the only verdict known, or is
     allowed.  Null urls have an empty host and path.
     """
     host, path = host_and_path(F.col("url"))
     verdicts = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair]) if rules else F.lit(None)
+    named = F.coalesce(F.length(F.substring_index("rule", "/", 1)), F.lit(0))
+    beyond_host = F.substr("host", F.lit(1), F.length("host") - named)
+    beyond_path = F.substr("path", F.coalesce(F.length("rule") - named, F.lit(0)) + 1)
     urls = saved(pages.select("page_id", host.alias("host"), path.alias("path")).withColumn("rule", longest_rule(rules))
-                 .withColumn("rule_verdict", (verdicts[F.col("rule")] if rules else verdicts).cast("string")), "urls")
-    words = saved(segment_hosts(urls.where("host <> ''").select("host").distinct(), pages), "host-words")
+                 .withColumn("rule_verdict", (verdicts[F.col("rule")] if rules else verdicts).cast("string"))
+                 .withColumns({"free_host": beyond_host, "free_path": beyond_path}), "urls")
+    words = saved(segment_hosts(urls.where("free_host <> ''").select(F.col("free_host").alias("host")).distinct(), pages)
+                  .withColumnRenamed("host", "free_host"), "host-words")
     tokens = F.concat(F.coalesce("words", F.array().cast("array<string>")),
-                      F.regexp_extract_all(F.translate("path", _UPPER, _LOWER), F.lit("([a-z]+)"), F.lit(1)))
-    read = urls.join(words, "host", "left").withColumn(
+                      F.regexp_extract_all(F.translate("free_path", _UPPER, _LOWER), F.lit("([a-z]+)"), F.lit(1)))
+    read = urls.join(words, "free_host", "left").withColumn(
         "tokens", F.transform(tokens, lambda t: F.pmod(F.xxhash64(t), F.lit(TOKEN_BUCKETS)).cast("int"))).drop("words")
     labelled = read.where("rule IS NOT NULL")
     urls_by = {r.rule_verdict: r["count"] for r in labelled.groupBy("rule_verdict").count().collect()}
@@ -145,6 +153,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     allowed, blocked = urls_by.get("allow", 0), urls_by.get("block", 0)
     if allowed and blocked:
         weights = np.log(counts["block"] / counts["block"].sum()) - np.log(counts["allow"] / counts["allow"].sum())
+        weights[counts["block"] + counts["allow"] == 2] = 0.0  # never seen
         prior = log(blocked / allowed)
     else:
         weights, prior = np.zeros(TOKEN_BUCKETS), 1.0 if blocked else -1.0
