@@ -47,11 +47,12 @@ def _first_delivered(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
 
 
 def dim_customers(customers: DataFrame, batch_id: str, run_ts: datetime | None = None,
-                  stamp_time: bool = False, keep_landed_at: bool = False) -> DataFrame:
+                  stamp_time: bool = False, keep_landed_at: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per customer_id, first delivered row winning, plus batch_id and
     process_name ('Load_Dimensions').  ``keep_landed_at`` carries the winning
-    row's landing time, which later Type 1 merges compare against."""
-    cols = _present(customers, DIM_CUSTOMER_COLUMNS)
+    row's landing time, which later Type 1 merges compare against; ``carry``
+    names extra input columns to keep."""
+    cols = _present(customers, DIM_CUSTOMER_COLUMNS) + list(carry)
     kept = cols + (["landed_at"] if keep_landed_at else [])
     dim = _first_delivered(customers, "customer_id", cols).select(*kept)
     dim = _stamp(dim, batch_id, run_ts, stamp_time).withColumn("process_name", F.lit("Load_Dimensions"))
@@ -60,24 +61,25 @@ def dim_customers(customers: DataFrame, batch_id: str, run_ts: datetime | None =
 
 
 def dim_products(products: DataFrame, batch_id: str, run_ts: datetime | None = None,
-                 stamp_time: bool = False, keep_landed_at: bool = False) -> DataFrame:
+                 stamp_time: bool = False, keep_landed_at: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per product_id, first delivered catalog row winning, plus batch_id.
-    Later catalog revisions are ignored in a full load."""
-    cols = _present(products, DIM_PRODUCT_COLUMNS)
+    Later catalog revisions are ignored in a full load.  ``carry`` as for customers."""
+    cols = _present(products, DIM_PRODUCT_COLUMNS) + list(carry)
     kept = cols + (["landed_at"] if keep_landed_at else [])
     dim = _first_delivered(products, "product_id", cols).select(*kept)
     return _stamp(dim, batch_id, run_ts, stamp_time)
 
 
 def fact_orders(orders: DataFrame, batch_id: str, run_ts: datetime | None = None,
-                stamp_time: bool = False) -> DataFrame:
-    """Every order row with order_date parsed to a zone-less timestamp.
+                stamp_time: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Every order row with order_date parsed to a zone-less timestamp (``carry``
+    names extra input columns to keep).
 
     A date that is neither a null token nor a valid time fails the query."""
     cols = [c for c in ["order_id", "customer_id", "order_date", "status", "total_amount",
                         "file_name", "landed_at"] if c in orders.columns]
     parsed = orders.select(*[parse_order_time("order_date").alias("order_date") if c == "order_date"
-                             else F.col(c) for c in cols])
+                             else F.col(c) for c in cols], *carry)
     return _stamp(parsed, batch_id, run_ts, stamp_time)
 
 

@@ -56,6 +56,34 @@ def discounts_by_month(lines: DataFrame, current_orders_parsed: DataFrame, produ
     return totals.withColumn("discount", (F.col("list_value") - F.col("charged")).cast("decimal(38,2)"))
 
 
+def sales_restated_after_close(orders_parsed: DataFrame) -> DataFrame:
+    """Orders and sales of every closed month as each later monthly report gave them.
+
+    Reports are made on the first of a month from the rows landed before that day, with
+    the latest version of each order.  A version counts from its first report to that of
+    the next version; these changes are summed before they are carried on from report to
+    report, so the work doesn't grow with the number of reports an order appears in."""
+    next_month = F.add_months(F.trunc("landed_at", "month"), 1)
+    versions = orders_parsed.groupBy("order_id", next_month.alias("reported_on")).agg(
+        F.max(F.struct("landed_at", "order_date", "total_amount")).alias("v"))
+    replaced_on = F.lead("reported_on").over(Window.partitionBy("order_id").orderBy("reported_on"))
+    amount = F.coalesce("v.total_amount", F.lit(0))
+    changes = F.array(F.struct(F.col("reported_on"), F.lit(1).alias("orders"), amount.alias("sales")),
+                      F.struct(F.col("replaced_on").alias("reported_on"), F.lit(-1).alias("orders"), (-amount).alias("sales")))
+    summed = (versions.withColumn("replaced_on", replaced_on).where("v.order_date IS NOT NULL")
+              .select(_month("v.order_date"), F.explode(changes).alias("change")).where("change.reported_on IS NOT NULL")
+              .groupBy("month", "change.reported_on").agg(F.sum("change.orders").alias("orders"), F.sum("change.sales").alias("sales")))
+    last = orders_parsed.agg(F.add_months(F.trunc(F.max("landed_at"), "month"), 1).alias("last"))
+    first = F.least(F.min("reported_on"), F.add_months("month", 1)).alias("first")
+    reports = attach_scalar(summed.groupBy("month").agg(first), last).select(
+        "month", F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("reported_on"))
+    so_far = Window.partitionBy("month").orderBy("reported_on").rowsBetween(Window.unboundedPreceding, 0)
+    return (reports.join(summed, ["month", "reported_on"], "left")
+            .select("month", "reported_on", F.sum("orders").over(so_far).alias("orders"),
+                    F.sum("sales").over(so_far).cast("decimal(28,2)").alias("total_sales"))
+            .where("orders > 0 AND reported_on > last_day(month)"))
+
+
 def refund_summary(current_orders_parsed: DataFrame, lines: DataFrame) -> DataFrame:
     """Per month, current orders returned, cancelled and sold, and their lines with a negative quantity."""
     orders = current_orders_parsed.where("order_date IS NOT NULL").select("order_id", _month("order_date"), "total_amount", F.coalesce(

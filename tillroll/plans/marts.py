@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.text import coerce_money, normalize_label
 from tillroll.operators.dedup import latest_per_key
-from tillroll.operators.joins import join_dimension
+from tillroll.operators.joins import attach_scalar, join_dimension
 from tillroll.operators.ordering import top_n, with_position
 from tillroll.plans.gold import money_sum
 from tillroll.sources.schemas import SUM_MONEY
@@ -110,6 +110,24 @@ def current_orders(orders: DataFrame) -> DataFrame:
     return latest_per_key(orders, "order_id", "landed_at")
 
 
+def customer_rfm_scores(current_orders_parsed: DataFrame) -> DataFrame:
+    """Score customers from 1 to 5 on last order time, number of orders and spend.
+
+    A score is 1 plus the whole part of 5 L / N, with L customers of N strictly below.
+    So it rises by one above each of four values, which stand at fixed places in the
+    measure's sorted order."""
+    scored = current_orders_parsed.where("customer_id IS NOT NULL AND order_date IS NOT NULL").groupBy("customer_id").agg(
+        F.max("order_date").alias("last_order"), F.count("*").alias("orders"), money_sum("total_amount").alias("total_spend"))
+    scores = {"recency_score": "last_order", "frequency_score": "orders", "spend_score": "total_spend"}
+    for score, measure in scores.items():
+        placed = with_position(scored, [F.asc(measure), F.asc("customer_id")], "_place")
+        customers = placed.count()
+        steps = placed.agg(*[F.max(F.when(F.col("_place") == -(-customers * k // 5), F.col(measure))).alias(f"_step{k}") for k in range(1, 5)])
+        above = sum((F.when(F.col(measure) > F.col(f"_step{k}"), 1).otherwise(0) for k in range(1, 5)), F.lit(1))
+        scored = attach_scalar(placed, steps).withColumn(score, above.cast("int")).drop("_place", *[f"_step{k}" for k in range(1, 5)])
+    return scored.select("customer_id", "last_order", "orders", "total_spend", *scores)
+
+
 def payment_method_mix(payments: DataFrame) -> DataFrame:
     """Payments and amounts per method, case and outer spaces merged."""
     amount = coerce_money("payment_amount")

@@ -253,3 +253,14 @@ def refund_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product pairs by the orders that hold both, with their lift."""
     return history.products_bought_together(source(spark, source_dir, "order_lines"))
+
+
+def sales_restated_after_close(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales of every closed month as each later monthly report gave them."""
+    orders = source(spark, source_dir, "orders")
+    return history.sales_restated_after_close(orders.withColumn("order_date", parse_order_time("order_date")))
+
+
+def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers scored from 1 to 5 on recency, frequency and spend."""
+    return marts.customer_rfm_scores(_current_orders_parsed(spark, source_dir))
