@@ -41,6 +41,7 @@ def load_undeclared_sources(ctx: stages.RunContext, landing_dir: str, names: Seq
     """Load the CSV files in ``landing_dir/<name>`` into Raw with inferred types.
 
     Null tokens are null.  A source without a column ``file_name`` gets that of its files.
+    No column is known to hold landing times, so the stage's bookmark stays where it is.
     Returns ``source``, ``column_name``, ``data_type`` and ``filled`` (non-null values)."""
     columns = []
 
@@ -53,7 +54,8 @@ def load_undeclared_sources(ctx: stages.RunContext, landing_dir: str, names: Seq
             types = inferred_types(rows)
             columns.extend((name, column, kind, filled) for column, (kind, filled) in types.items())
             tables[name] = stages.with_lineage(rows.select(*[_quoted(c).cast(types[c][0]).alias(c) for c in rows.columns]), ctx)
-        return stages._write_all(ctx, stages.StageReport("Extract_Source_to_Raw"), "raw", tables)
+        written = stages._write_all(ctx, stages.StageReport("Extract_Source_to_Raw"), "raw", tables)
+        return StageOutcome(written.rows, None)
 
     ctx.audit.run_stage("Extract_Source_to_Raw", "Raw", ctx.batch_id, work)
     return ctx.spark.createDataFrame(columns, "source string, column_name string, data_type string, filled long")

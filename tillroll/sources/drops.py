@@ -55,6 +55,13 @@ FILE_MODIFIED = "file_modified_at"
 # Place of a row in its file; orders rows that share their file's landing time.
 FILE_POSITION = "file_position"
 _LINE = "_unfit_line"
+# Where text stays exactly as delivered, only an unquoted empty field is null,
+# while a quoted empty field ("") stays an empty string.  The CSV reader
+# turns any field equal to its null marker into null, so the marker is a
+# control character that never occurs in drop files.
+NO_NULL_MARKER = "\u0001"
+# Columns that loading adds to the rows; a file's own columns of these names get a number.
+ADDED = ("ingestion_timestamp", "transformation_timestamp", "batch_id", "source_system", "source_filename", "process_name")
 
 
 def literal_path(path: str) -> str:
@@ -64,7 +71,7 @@ def literal_path(path: str) -> str:
 
 def csv_scan(spark: SparkSession, path: str | Sequence[str], schema: SourceSpec | T.StructType,
              renames: Mapping[str, str] | None = None, multi_line: bool = False,
-             modified_after: str | None = None, with_file_time: bool = False) -> DataFrame:
+             modified_after: str | None = None, with_file_time: bool = False, null_tokens: bool = True) -> DataFrame:
     """Read headed CSV files, binding columns by header name in every file.
 
     A file's header is its first line that is not blank.  A first pass over the plain
@@ -74,7 +81,8 @@ def csv_scan(spark: SparkSession, path: str | Sequence[str], schema: SourceSpec
     lacks is null, but ``file_name`` and ``landed_at`` then come from the file itself
     (its name and modification time), and ``file_position`` tells the order of its rows.
 
-    An empty field is null, as are the null tokens in declared columns.  Fields are
+    An empty field is null, as are the null tokens in declared columns unless ``null_tokens`` is off;
+    then a quoted empty field is an empty text.  Fields are
     comma separated, text may be double-quoted with inner quotes doubled.  Rows
     shorter than their header end in nulls; a longer row fails the query, as do
     files whose header lacks a required column.  ``renames`` maps drifted header
@@ -87,7 +95,7 @@ def csv_scan(spark: SparkSession, path: str | Sequence[str], schema: SourceSpec
     declared = schema.schema if isinstance(schema, SourceSpec) else schema
     required = schema.required if isinstance(schema, SourceSpec) else declared.fieldNames()
     reader = spark.read.option("modifiedAfter", modified_after) if modified_after else spark.read
-    parts = [_scan_alike(spark, header, files, declared, required, renames or {}, multi_line, with_file_time)
+    parts = [_scan_alike(spark, header, files, declared, required, renames or {}, multi_line, with_file_time, null_tokens)
              for header, files in _files_by_header(reader.text([path] if isinstance(path, str) else list(path)))]
     if not parts:
         times = [T.StructField(FILE_MODIFIED, T.TimestampType())] if with_file_time else []
@@ -119,7 +127,7 @@ def _apart(names: Sequence[str], taken: Sequence[str] = ()) -> list[str]:
 
 
 def _scan_alike(spark: SparkSession, header: str, files: Sequence[str], declared: T.StructType, required: Sequence[str],
-                renames: Mapping[str, str], multi_line: bool, with_file_time: bool) -> DataFrame:
+                renames: Mapping[str, str], multi_line: bool, with_file_time: bool, null_tokens: bool) -> DataFrame:
     """Rows of the files that share a header line, all columns still text."""
     names = [name.strip() for name in next(csv.reader([header.removeprefix("\ufeff")]))]
     spelled = {f.name: [f.name, *(old for old, new in renames.items() if new == f.name)] for f in declared.fields}
@@ -131,6 +139,7 @@ def _scan_alike(spark: SparkSession, header: str, files: Sequence[str], declared
     columns = _apart(names, [_LINE])
     rows = (spark.read.schema(T.StructType([T.StructField(name, T.StringType()) for name in [*columns, _LINE]]))
             .option("header", True).option("quote", '"').option("escape", '"').option("multiLine", multi_line)
+            .option("nullValue", "" if null_tokens else NO_NULL_MARKER)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("maxColumns", max(20480, 2 * len(columns))).option("columnPruning", False)
             .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", _LINE)
@@ -146,10 +155,10 @@ def _scan_alike(spark: SparkSession, header: str, files: Sequence[str], declared
     # File names come URL-encoded, but with plain plus signs.
     absent = {"file_name": F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))),
               "landed_at": F.col("_metadata.file_modification_time").cast("timestamp_ntz")}
-    picked = [(absent.get(name, F.lit(None).cast("string")) if at is None else null_if_token(text[at])).alias(name)
+    picked = [(absent.get(name, F.lit(None).cast("string")) if at is None else null_if_token(text[at]) if null_tokens else text[at]).alias(name)
               for name, at in places.items()]
     unknown = [at for at in range(len(names)) if at not in places.values()]
-    extra = _apart([names[at] for at in unknown], [*places, FILE_MODIFIED, FILE_POSITION])
+    extra = _apart([names[at] for at in unknown], [*places, FILE_MODIFIED, FILE_POSITION, *ADDED])
     picked += [text[at].alias(name) for at, name in zip(unknown, extra, strict=True)]
     if "landed_at" in places and places["landed_at"] is None:
         picked.append(F.struct(F.col("_metadata.file_block_start").alias("block"),
