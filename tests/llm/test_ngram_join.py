@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 import re
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tillroll.llm import ngram_join
@@ -104,3 +106,16 @@ def test_one_of_each_group_stays(spark):
     kept = ngram_join.keep_one_of_each_group(docs, ngram_join.ngram_jaccard_join(docs))
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {2, 3, 9}
+
+
+def test_copies_in_other_tasks_add_no_signatures():
+    """Only the first document of a set is read for signatures, in whichever task its copies are."""
+    text = " ".join(f"word{k}" for k in range(60))
+    firsts = SimpleNamespace(value=np.array([2], np.uint8))
+
+    def signatures_of(doc_id):
+        task = iter([pa.RecordBatch.from_pydict({"doc_id": [doc_id], "text": [text]})])
+        return sum(batch.num_rows for batch in ngram_join._read_signatures(4, 85, firsts)(task))
+
+    assert signatures_of(1) > 0
+    assert signatures_of(2) == 0

@@ -173,10 +173,16 @@ def _read_sets(width: int):
     return run
 
 
-def _read_signatures(width: int, percent: int):
+def _marked(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The rows whose ``doc_id`` has its bit set."""
+    for batch in batches:
+        yield batch.filter(pa.array(in_bitmap(bitmap, batch.column("doc_id").to_numpy())))
+
+
+def _read_signatures(width: int, percent: int, firsts):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for _, block in text_blocks(batches, replace=LOWER):
+        for _, block in text_blocks(_marked(batches, firsts.value), replace=LOWER):
             hashes, documents, sizes = shingle_sets(block, width)
             keys = set_keys(hashes, documents, block.size)
             keep = _first_seen(keys, seen)
@@ -244,42 +250,36 @@ def _links_of_cell(sets: list[np.ndarray], sides: np.ndarray, two: bool, percent
     return root, degree
 
 
-def _verify(percent: int):
+def _verify(width: int, percent: int):
     """Check all pairs of each cell; rows come sorted by cell, so one cell at a time is in memory."""
     def links(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
         two = bool(rows) and rows[0][1] != rows[0][2]
-        if len(rows) < 2 or two and len({row[5] for row in rows}) < 2:
+        if len(rows) < 2 or two and len({row[4] for row in rows}) < 2:
             return
         keys = np.array([row[3] for row in rows])
-        root, degree = _links_of_cell([np.frombuffer(row[4], np.uint64) for row in rows],
-                                      np.array([row[5] for row in rows]), two, percent)
+        root, degree = _links_of_cell([row[5] for row in rows], np.array([row[4] for row in rows]), two, percent)
         yield _longs(set_key=keys, reached=keys[root], links=degree)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cell, rows = None, []
-        for batch in batches:
-            for row in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+        for part, block in text_blocks(batches, replace=LOWER):
+            hashes, _, sizes = shingle_sets(block, width)
+            shingles = np.split(hashes, np.cumsum(sizes)[:-1])
+            for row in zip(*(part.column(k).to_pylist() for k in range(5)), shingles, strict=True):
                 if row[:3] != cell:
                     yield from links(rows)
                     cell, rows = row[:3], []
                 if not rows or rows[-1][3] != row[3]:
-                    rows.append(row)
+                    rows.append((*row[:5], row[5].copy()))
         yield from links(rows)
     return run
 
 
-def _read_chosen_sets(width: int, chosen):
+def _read_chosen_texts(width: int, chosen):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("doc_id").to_numpy()
-            batch = batch.filter(pa.array(in_bitmap(chosen.value, ids)))
-            for part, block in text_blocks(iter([batch]), replace=LOWER):
-                hashes, documents, sizes = shingle_sets(block, width)
-                ends = np.cumsum(sizes)
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": part.column("doc_id"),
-                    "set_key": set_keys(hashes, documents, block.size).view(np.int64),
-                    "shingles": pa.array([hashes[end - size:end].tobytes() for end, size in zip(ends, sizes, strict=True)], pa.binary())})
+        for part, block in text_blocks(_marked(batches, chosen.value), replace=LOWER):
+            keys = set_keys(*shingle_sets(block, width)[:2], block.size)
+            yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "set_key": keys.view(np.int64), "text": part.column("text")})
     return run
 
 
@@ -298,7 +298,11 @@ def ngram_jaccard_join(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
     members = saved(texts.mapInArrow(_read_sets(width), "doc_id long, n_shingles long, set_key long").distinct(), "sets")
-    found = (texts.select("text").mapInArrow(_read_signatures(width, percent), "signature long, set_key long, spare long")
+    firsts = saved(members.where("n_shingles > 0").groupBy("set_key").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")), "firsts")
+    # Copies have the signatures of their set's first document, which is read for all of them.
+    marked = spark.sparkContext.broadcast(key_bitmap(firsts, "doc_id"))
+    found = (texts.mapInArrow(_read_signatures(width, percent, marked), "signature long, set_key long, spare long")
              .repartition("signature").sortWithinPartitions("signature", "set_key")
              .mapInArrow(_share_signatures, "set_key long, anchor long, crowded long, spare long"))
     ties = saved(found.groupBy("set_key", "anchor").agg(
@@ -309,20 +313,20 @@ def ngram_jaccard_join(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
         ties.where("all = crowded").join(leaving, "set_key", "left_anti"), allowMissingColumns=True)
     clusters = connected_components(kept.select(F.col("set_key").alias("a"), F.col("anchor").alias("b")))
 
-    firsts = members.where("n_shingles > 0").groupBy("set_key").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
     chosen = saved(clusters.withColumnRenamed("node", "set_key").join(firsts, "set_key"), "clusters")
     blocks = chosen.groupBy("component").agg(F.greatest(
         F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
     side = F.pmod(F.xxhash64("set_key"), F.col("blocks"))
+    # Texts are moved, not their shingles, which take more space, and only after their cells are known.
+    dealt = saved(chosen.join(blocks, "component").select("doc_id", "set_key", "component", "blocks", side.alias("side")), "dealt")
     bitmap = spark.sparkContext.broadcast(key_bitmap(chosen, "doc_id"))
-    cells = (texts.mapInArrow(_read_chosen_sets(width, bitmap), "doc_id long, set_key long, shingles binary")
-             .join(chosen, ["doc_id", "set_key"]).join(blocks, "component")
-             .withColumn("side", side).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    cells = (texts.mapInArrow(_read_chosen_texts(width, bitmap), "doc_id long, set_key long, text string")
+             .join(dealt, ["doc_id", "set_key"])
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("component", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"),
-                     "set_key", "shingles", "side"))
+                     "set_key", "side", "text"))
     links = saved(cells.repartition("component", "low", "high").sortWithinPartitions("component", "low", "high", "set_key")
-                  .mapInArrow(_verify(percent), "set_key long, reached long, links long"), "links")
+                  .mapInArrow(_verify(width, percent), "set_key long, reached long, links long"), "links")
     groups = connected_components(links.select(F.col("set_key").alias("a"), F.col("reached").alias("b")))
 
     degrees = links.groupBy("set_key").agg(F.sum("links").alias("n_linked_sets"))
