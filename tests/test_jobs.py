@@ -150,6 +150,27 @@ def test_replayed_batch_replaces_its_partition(spark, scratch):
     assert wh.read("raw", "order_lines").count() == len(fixtures.LINE_ROWS) + 2
 
 
+def test_loads_write_their_batch_without_sorting(spark, scratch, monkeypatch):
+    """Loads of one batch have no task that holds and sorts its rows."""
+    plans, write = {}, Warehouse._observed_write
+
+    def watched(self, df, writer, label="", *only_batch):
+        def planned(rows):
+            writer(rows)
+            runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+            plans.update({run.description(): run.physicalPlanDescription() for run in (runs.apply(k) for k in range(runs.size()))})
+        return write(self, df, planned, label, *only_batch)
+
+    monkeypatch.setattr(Warehouse, "_observed_write", watched)
+    wh = _wh(spark, scratch)
+    ctx = stages.RunContext(wh, "sorted: never")
+    stages.extract_to_raw(ctx, FrameSources(fixtures.frames(spark)))
+    wh.append_batch(fixtures.frames(spark)["payments"], "raw", "payments", "next one")
+    for label in ("replace raw.order_lines", "append raw.payments next one"):
+        assert "WriteFiles" in plans[label] and "Sort" not in plans[label]
+    assert {r[0] for r in wh.read("raw", "payments").select("batch_id").distinct().collect()} == {"sorted: never", "next one"}
+
+
 def test_fact_bookmark_moves_to_latest_landed_row_only_after_load(spark, scratch):
     wh = _wh(spark, scratch)
     orders = fixtures.frames(spark)["orders"]

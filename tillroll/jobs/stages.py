@@ -126,22 +126,23 @@ def extract_to_raw(ctx: RunContext, sources) -> StageReport:
                 report.skipped.append(name)
             else:
                 frames[name] = with_lineage(df, ctx)
-        return _write_all(ctx, report, "raw", frames, replace=True)
+        return _write_all(ctx, report, "raw", frames, one_batch=True)
 
     ctx.audit.run_stage(report.process_name, "Raw", ctx.batch_id, work)
     return report
 
 
 def _write_all(ctx: RunContext, report: StageReport, zone: str, frames: dict[str, DataFrame],
-               replace: bool = True, until: datetime | None = None) -> StageOutcome:
+               replace: bool = True, until: datetime | None = None, one_batch: bool = False) -> StageOutcome:
     """Write a stage's tables concurrently and record them with one append.
 
-    ``until`` is the greatest landing time that tables without one of their own reflect."""
+    ``until`` is the greatest landing time that tables without one of their own reflect;
+    ``one_batch`` says that no row is of an earlier batch."""
     wh = ctx.warehouse
 
     def writer(name: str, df: DataFrame):
         if replace:
-            return lambda: wh.replace(df, zone, name, ctx.batch_id, until)
+            return lambda: wh.replace(df, zone, name, ctx.batch_id, until, one_batch)
         return lambda: wh.append_batch(df, zone, name, ctx.batch_id)
 
     with wh.recording_together():
