@@ -165,8 +165,9 @@ def test_loads_write_their_batch_without_sorting(spark, scratch, monkeypatch):
     wh = _wh(spark, scratch)
     ctx = stages.RunContext(wh, "sorted: never")
     stages.extract_to_raw(ctx, FrameSources(fixtures.frames(spark)))
+    stages.load_facts(ctx)
     wh.append_batch(fixtures.frames(spark)["payments"], "raw", "payments", "next one")
-    for label in ("replace raw.order_lines", "append raw.payments next one"):
+    for label in ("replace raw.order_lines", "replace curated.fact_payments", "append raw.payments next one"):
         assert "WriteFiles" in plans[label] and "Sort" not in plans[label]
     assert {r[0] for r in wh.read("raw", "payments").select("batch_id").distinct().collect()} == {"sorted: never", "next one"}
 

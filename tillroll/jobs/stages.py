@@ -195,7 +195,7 @@ def load_facts(ctx: RunContext, only: str | None = None) -> StageReport:
                                                          ctx.run_ts, True),
             "fact_payments": curated.fact_payments(_raw_rows(wh, "payments", only), ctx.batch_id, ctx.run_ts, True),
         }
-        return _write_all(ctx, report, "curated", facts)
+        return _write_all(ctx, report, "curated", facts, one_batch=True)
 
     ctx.audit.run_stage(report.process_name, "Curated", ctx.batch_id, work)
     return report
