@@ -17,7 +17,7 @@ from tillroll.operators.dedup import first_per_key, latest_per_key
 from tillroll.operators.joins import hot_keys, join_dimension, join_with_suffix, select_existing
 from tillroll.operators.merge import append_new, scd1_merge, upsert_by_key
 from tillroll.operators.ordering import top_n, with_position
-from tillroll.plans import curated, gold
+from tillroll.plans import curated, gold, history
 from tillroll.queries import reports
 from tillroll.sources.drops import csv_scan
 from tillroll.sources.schemas import CUSTOMERS
@@ -81,6 +81,15 @@ def test_salted_dimension_join_equals_plain_join(spark):
     assert broadcast.count() == plain.count()
 
 
+def test_pairing_gets_more_tasks_with_more_lines(spark, monkeypatch):
+    lines = spark.range(300).selectExpr("cast(id % 100 AS string) AS order_id", "cast(id % 7 AS string) AS product_id")
+    monkeypatch.setattr(history, "PAIRED_LINES", 10)
+    pairs = history.products_bought_together(lines)
+    assert "hashpartitioning(order_id" in pairs._jdf.queryExecution().toString()
+    assert ", 30)" in pairs._jdf.queryExecution().executedPlan().toString()
+    assert pairs.agg({"orders_together": "sum"}).first()[0] == 300
+
+
 def test_join_with_suffix_and_select_existing(spark):
     left = spark.createDataFrame([(1, "L")], "k int, status string")
     right = spark.createDataFrame([(1, "R", "x")], "k int, status string, other string")

@@ -13,6 +13,8 @@ from tillroll.plans.gold import money_sum
 
 # Products of one order that one task pairs with others at a time.
 BASKET_BLOCK = 1000
+# Order lines whose products one task pairs, so that its pairs fit in memory however many lines there are.
+PAIRED_LINES = 250_000
 
 
 def _month(column: str) -> F.Column:
@@ -102,17 +104,20 @@ def products_bought_together(lines: DataFrame, basket_block: int = BASKET_BLOCK)
     """For each pair of products in a common order, how many orders hold both, and the lift over chance.
 
     The products of very large orders are dealt over blocks, each paired with all others
-    in a task of its own."""
+    in a task of its own.  Products bring their order counts along, so that the pairs, by
+    far the most rows, are grouped once and joined with nothing."""
     baskets = lines.where("product_id IS NOT NULL").select("order_id", "product_id").distinct()
     sizes = baskets.groupBy("order_id").agg(F.ceil(F.count("*") / basket_block).alias("blocks"))
-    dealt = baskets.join(sizes.where("blocks > 1"), "order_id", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-    first = dealt.select("order_id", F.col("product_id").alias("product_a"), F.pmod(F.xxhash64("product_id"), "blocks").alias("block"))
-    second = dealt.select("order_id", F.col("product_id").alias("product_b"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
-    pairs = (first.join(second, ["order_id", "block"]).where("product_a < product_b")
-             .groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together")))
-    per_product = baskets.groupBy("product_id").agg(F.count("*").alias("orders"))
-    for side in ("a", "b"):
-        pairs = pairs.join(per_product.withColumnsRenamed({"product_id": f"product_{side}", "orders": f"orders_{side}"}), f"product_{side}")
+    counted = baskets.join(baskets.groupBy("product_id").agg(F.count("*").alias("orders")), "product_id")
+    dealt = counted.join(sizes.where("blocks > 1"), "order_id", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    first = dealt.select("order_id", F.col("product_id").alias("product_a"), F.col("orders").alias("orders_a"),
+                         F.pmod(F.xxhash64("product_id"), "blocks").alias("block"))
+    second = dealt.select("order_id", F.col("product_id").alias("product_b"), F.col("orders").alias("orders_b"),
+                          F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
+    tasks = max(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-lines.count() // PAIRED_LINES))
+    first, second = (side.repartition(tasks, "order_id", "block") for side in (first, second))
+    pairs = (first.join(second, ["order_id", "block"]).where("product_a < product_b").groupBy("product_a", "product_b").agg(
+        F.count("*").alias("orders_together"), F.max("orders_a").alias("orders_a"), F.max("orders_b").alias("orders_b")))
     lift = F.col("orders_together").cast("double") * F.col("all_orders") / (F.col("orders_a").cast("double") * F.col("orders_b"))
     total = sizes.agg(F.count("*").alias("all_orders"))
     return attach_scalar(pairs, total).select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
