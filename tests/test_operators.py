@@ -81,6 +81,13 @@ def test_salted_dimension_join_equals_plain_join(spark):
     assert broadcast.count() == plain.count()
 
 
+def test_only_small_dimensions_pass_through_the_driver(spark):
+    fact, dim = spark.range(9).withColumnRenamed("id", "k"), spark.range(9).withColumnRenamed("id", "k")
+    for rows, sent in ((100_000, True), (1_900_000, False)):
+        plan = join_dimension(fact, dim, "k", dim_rows=rows)._jdf.queryExecution().analyzed().toString()
+        assert ("ResolvedHint" in plan) == sent
+
+
 def test_pairing_gets_more_tasks_with_more_lines(spark, monkeypatch):
     lines = spark.range(300).selectExpr("cast(id % 100 AS string) AS order_id", "cast(id % 7 AS string) AS product_id")
     monkeypatch.setattr(history, "PAIRED_LINES", 10)

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A dimension is broadcast only when a count proves it has at most this many
-# rows; beyond it the join shuffles both sides.
-BROADCAST_ROW_LIMIT = 2_000_000
+# rows; beyond it the join shuffles both sides.  A broadcast passes whole through
+# the driver, several at a time in some jobs, so they stay at some tens of MB.
+BROADCAST_ROW_LIMIT = 100_000
 # A key on at least this many fact rows is treated as hot and salted.
 HOT_KEY_ROWS = 1_000_000
 SALT_BUCKETS = 32
