@@ -36,6 +36,23 @@ def test_same_ids_as_the_library(spark, tables, monkeypatch):
             assert [np.frombuffer(ids, np.int32).tolist() for ids in found] == expected[start:start + 20]
 
 
+def test_pieces_end_at_marks_and_newlines_only_where_units_do():
+    texts = ["one, two. three", "a.b,c", "it's. I'll, ok", "end.\nNext line\nlast", "a\n b \nc", "wait... no", "\u3000.\u2009\nx", "é. é\né,",
+             "a.\n\nb", ". , .", "\n", "x<|endoftext|>.\n<|endoftext|>"]
+    encoder = encoding.Encoder(encoding.read_vocabulary(VOCABULARY))
+    assert [np.frombuffer(ids, np.int32).tolist() for ids in encoder.encode(texts)] == _plain(texts)
+
+
+def test_encoder_forgets_rare_pieces(monkeypatch):
+    # Made-up words, each of them new.
+    monkeypatch.setattr(encoding, "REMEMBERED_PIECES", 1000)
+    encoder = encoding.Encoder(encoding.read_vocabulary(VOCABULARY))
+    for start in range(0, 20_000, 500):
+        texts = [f"often w{k}q" for k in range(start, start + 500)]
+        assert [np.frombuffer(ids, np.int32).tolist() for ids in encoder.encode(texts)] == _plain(texts)
+        assert len(encoder._pieces) <= 2000 and "often" in encoder._pieces.to_pylist()
+
+
 def test_token_table_round_trip(spark, scratch_path):
     rows = [(i * 3 % 101, text, 7) for i, text in enumerate(ODD_TEXTS)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, tokens int").repartition(4)

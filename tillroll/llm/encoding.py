@@ -1,128 +1,136 @@
 """Whole-text tokenization at corpus speed, with the ids of the `tokenizers` library.
 
-Byte-level BPE vocabularies that split words at single blanks encode a text piece
-by piece: between two characters that are not white space, a blank always starts
-a new piece, whatever stands around it.  So every piece is encoded once per
-worker and remembered, and a text's ids are those of its pieces in order.
+Byte-level BPE vocabularies cut a text into units before they merge any bytes.  Some
+of their cuts show without the vocabulary: before a single blank, around a single
+newline, and between a letter and a comma or full stop.  So a text's ids are those of
+its pieces between such places, in order, and a worker encodes each piece once and
+remembers its ids.  Pieces stay in Arrow and NumPy arrays throughout.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
-
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-REMEMBERED_PIECES = 250_000
-_JOINED_PIECES = 2000
-#: A word of Latin letters is one unit to the vocabulary, a comma or full stop after it another.
-_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ɏ]+")
-_MARKS = (",", ".")
-#: How byte-level vocabularies write a blank.
-_BLANK = "\u0120"
-_CUT = re.compile(r"(?<=\S) (?=\S)")
-#: White space other than blank and newline, as Unicode and Python count it.
-_RARE_SPACE = ("\t\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005"
-               "\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
-
-
-def pieces(text: str) -> list[str]:
-    """The text cut at every blank that stands between two other characters."""
-    if ("  " in text or " \n" in text or "\n " in text or text[:1] == " " or text[-1:] == " "
-            or any(space in text for space in _RARE_SPACE)):
-        return _CUT.split(text)
-    return text.split(" ")
-
+from tillroll.llm.textarrays import TextBlock
 
-def _cut(pieces: list[str], ids: np.ndarray, ends: np.ndarray) -> Iterator[tuple[str, bytes]]:
-    """Each piece with its ids, given where they end."""
-    data, ends = ids.tobytes(), (ends * 4).tolist()
-    return zip(pieces, map(data.__getitem__, map(slice, [0, *ends[:-1]], ends)), strict=True)
+REMEMBERED_PIECES = 600_000
+#: Text to encode at a time: known pieces are looked up once for each block.
+BLOCK_BYTES = 4 << 20
+_JOINED_PIECES = 2000
+#: White space as Unicode or Python counts it: one byte long, and longer.
+_SPACES = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f "
+_WIDE_SPACES = ("\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+                "\u2028\u2029\u202f\u205f\u3000")
+_SPACE, _LETTER = np.zeros(256, dtype=bool), np.zeros(256, dtype=bool)
+_SPACE[list(_SPACES.encode())] = True
+_LETTER[65:91] = _LETTER[97:123] = True
+#: Pieces without white space but a blank at their start, which can share a text with others.
+_JOINABLE = f"^ ?[^{_SPACES}{_WIDE_SPACES}]+$"
+
+
+def piece_starts(block: TextBlock) -> np.ndarray:
+    """The first bytes of all pieces; every text that is not empty starts one."""
+    data = block.data
+    edge = np.zeros(len(data) + 1, dtype=bool)
+    edge[block.bounds] = True
+    opens = _SPACE[data]
+    closes = opens.copy()
+    for size in (2, 3):
+        codes = [int.from_bytes(c.encode()) for c in _WIDE_SPACES if len(c.encode()) == size]
+        leads = {code >> (8 * (size - 1)) for code in codes}
+        at = np.flatnonzero((data >= min(leads)) & (data <= max(leads)))
+        found = sum(data[at + k].astype(np.int64) << (8 * (size - 1 - k)) for k in range(size))
+        at = at[np.isin(found, codes)]
+        opens[at] = closes[at + size - 1] = True
+    starts = edge[:-1].copy()
+    at = np.flatnonzero((data == 32) | (data == 10))
+    at = at[~edge[at] & ~edge[at + 1]]
+    at = at[~closes[at - 1] & ~opens[at + 1]]
+    starts[at] = True
+    starts[at[data[at] == 10] + 1] = True
+    at = np.flatnonzero((data == 44) | (data == 46))
+    starts[at[_LETTER[data[at - 1]]]] = True
+    return np.flatnonzero(starts)
+
+
+def _ranges(firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers from each first one on, as many as its count, in one array."""
+    ends = np.cumsum(counts)
+    return np.repeat(firsts - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)
 
 
 class Encoder:
     """Encodes whole texts with a byte-level BPE vocabulary given as the text of its JSON file."""
 
     def __init__(self, vocabulary: str):
-        from tokenizers import Tokenizer, pre_tokenizers
+        from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(vocabulary)
-        #: For plain words alone, which need no search for where units begin.
-        self._words = Tokenizer.from_str(vocabulary)
-        self._words.pre_tokenizer = pre_tokenizers.Sequence([
-            pre_tokenizers.Split(" ", "merged_with_next"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
-        self._marks = {mark: self._encode([mark])[0].tobytes() for mark in _MARKS}
-        size = self._tokenizer.get_vocab_size()
-        names = [self._tokenizer.id_to_token(i) or "" for i in range(size)]
+        names = [self._tokenizer.id_to_token(i) or "" for i in range(self._tokenizer.get_vocab_size())]
         self.byte_lengths = np.array([len(name) for name in names])
-        self._starts_blank = np.array([name.startswith(_BLANK) for name in names])
-        self._first: dict[str, bytes] = {}
-        self._later: dict[str, bytes] = {}
-        self._before: dict[str, bytes] = {}
-        self._again: set[str] = set()
-
-    def _encode(self, texts: list[str], tokenizer=None) -> list[np.ndarray]:
-        encoded = (tokenizer or self._tokenizer).encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, np.int32) for e in encoded]
-
-    def _encode_joined(self, pieces: list[str]) -> Iterator[tuple[str, bytes]]:
-        """Encode pieces that follow a blank, many in one text, and cut the ids by their byte lengths."""
-        lots = [pieces[k:k + _JOINED_PIECES] for k in range(0, len(pieces), _JOINED_PIECES)]
-        for lot, ids in zip(lots, self._encode([" " + " ".join(lot) for lot in lots]), strict=True):
-            ends = np.cumsum([len(piece.encode()) + 1 for piece in lot])
-            yield from _cut(lot, ids, np.searchsorted(np.cumsum(self.byte_lengths[ids]), ends, side="left") + 1)
-
-    def _encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
-        """The same for words of letters alone: each one's ids start at the only token with a blank."""
-        lots = [words[k:k + _JOINED_PIECES] for k in range(0, len(words), _JOINED_PIECES)]
-        for lot, ids in zip(lots, self._encode([" " + " ".join(lot) for lot in lots], self._words), strict=True):
-            yield from _cut(lot, ids, np.append(np.flatnonzero(self._starts_blank[ids])[1:], len(ids)))
-
-    def _learn(self, missing: set[str]) -> None:
-        back = missing & self._before.keys()
-        self._again |= back
-        self._later.update((piece, self._before[piece]) for piece in back)
-        plain, marked, joined, alone = [], [], [], []
-        for piece in missing - back:
-            if piece.isalpha() and (piece.isascii() or _WORD.fullmatch(piece)):
-                plain.append(piece)
-            elif piece[-1:] in _MARKS and piece[:-1].isalpha() and (piece.isascii() or _WORD.fullmatch(piece[:-1])):
-                marked.append(piece)
-            elif piece and not piece[-1].isspace():
-                joined.append(piece)
-            else:
-                alone.append(piece)
-        later = self._later
-        later.update((piece, ids.tobytes()) for piece, ids in zip(alone, self._encode([" " + p for p in alone]), strict=True))
-        later.update(self._encode_joined(joined))
-        later.update(self._encode_words(plain))
-        bare = {piece[:-1] for piece in marked}
-        known = {word: later[word] for word in bare & later.keys()}
-        known.update(self._encode_words([*(bare - known.keys())]))
-        later.update((piece, known[piece[:-1]] + self._marks[piece[-1]]) for piece in marked)
+        #: Known pieces, how often each occurred lately, and where its ids are.
+        self._pieces = pa.array([], pa.string())
+        self._uses, self._counts, self._firsts = (np.zeros(0, np.int64) for _ in range(3))
+        self._ids = np.zeros(0, np.int32)
+
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
+
+    def _encode_joined(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of pieces that can share a text, and how many each has: a newline between two is a token of its own."""
+        bounds = np.append(np.arange(0, len(pieces), _JOINED_PIECES), len(pieces)).astype(np.int32)
+        lots = pc.binary_join(pa.ListArray.from_arrays(bounds, pieces), "\n")
+        ids = np.concatenate([self._encode(lot.as_py() + "\n") for lot in lots])
+        breaks = np.searchsorted(np.cumsum(self.byte_lengths[ids]), np.cumsum(pc.binary_length(pieces).to_numpy() + 1))
+        return np.delete(ids, breaks), np.diff(breaks, prepend=-1) - 1
+
+    def _learn(self, pieces: pa.Array) -> np.ndarray:
+        """Encode and remember new pieces; returns the place of each."""
+        joinable = pc.match_substring_regex(pieces, _JOINABLE)
+        joined, alone = pieces.filter(joinable), pieces.filter(pc.invert(joinable))
+        parts = [self._encode_joined(joined)] if len(joined) else []
+        parts += [(ids, [len(ids)]) for ids in map(self._encode, alone.to_pylist())]
+        places = np.empty(len(pieces), np.int64)
+        places[np.argsort(~joinable.to_numpy(zero_copy_only=False), kind="stable")] = np.arange(len(pieces)) + len(self._pieces)
+        counts = np.concatenate([self._counts, *(counts for _, counts in parts)]).astype(np.int64)
+        self._ids = np.concatenate([self._ids, *(ids for ids, _ in parts)])
+        self._pieces = pa.concat_arrays([self._pieces, joined, alone])
+        self._uses = np.append(self._uses, np.zeros(len(pieces), np.int64))
+        self._counts, self._firsts = counts, np.cumsum(counts) - counts
+        return places
 
     def _forget(self) -> None:
-        """Keep what came back since the last time, and the rest until the next time."""
-        self._before, self._later = self._later, {piece: self._later[piece] for piece in self._again}
-        self._again = set()
-        self._first.clear()
-
-    def release(self) -> None:
-        """Forget what did not come back lately, so that an idle worker holds little memory."""
-        self._first, self._before, self._again = {}, {}, set()
+        """Keep the half of the pieces that occurred most often lately."""
+        kept = np.sort(np.argsort(-self._uses, kind="stable")[:REMEMBERED_PIECES // 2])
+        self._ids = self._ids[_ranges(self._firsts[kept], self._counts[kept])]
+        self._pieces, self._uses, self._counts = self._pieces.take(pa.array(kept)), self._uses[kept] // 2, self._counts[kept]
+        self._firsts = np.cumsum(self._counts) - self._counts
+
+    def encode_block(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts of a block in order, and each text's first one (one more entry at the end)."""
+        if max(len(self._pieces), len(self._ids) // 8) > REMEMBERED_PIECES:
+            self._forget()
+        starts = piece_starts(block)
+        if not len(starts):
+            return np.zeros(0, np.int32), np.zeros(block.size + 1, np.int64)
+        edges = np.append(starts, len(block.data)).astype(np.int32)
+        pieces = pa.StringArray.from_buffers(len(starts), pa.py_buffer(edges), pa.py_buffer(block.data)).dictionary_encode()
+        rows = pc.index_in(pieces.dictionary, value_set=self._pieces).fill_null(-1).to_numpy().astype(np.int64)
+        if (new := rows < 0).any():
+            rows[new] = self._learn(pieces.dictionary.filter(pa.array(new)))
+        order = pieces.indices.to_numpy()
+        self._uses[rows] += np.bincount(order)
+        rows = rows[order]
+        counts = self._counts[rows]
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        return self._ids[_ranges(self._firsts[rows], counts)], ends[np.searchsorted(starts, block.bounds)]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers; a null text has none."""
-        if len(self._later) > REMEMBERED_PIECES:
-            self._forget()
-        parts = [pieces(text) if text else [] for text in texts]
-        firsts = list({p[0] for p in parts if p} - self._first.keys())
-        self._first.update((piece, ids.tobytes()) for piece, ids in zip(firsts, self._encode(firsts), strict=True))
-        known, missing = self._later, set()
-        for part in parts:
-            missing.update(part[1:])
-        self._learn(missing - known.keys())
-        return [b"".join([self._first[p[0]], *map(known.__getitem__, p[1:])]) if p else b"" for p in parts]
+        ids, bounds = self.encode_block(TextBlock(pa.array(texts, pa.string())))
+        return [ids[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
 
 
 _encoders: dict[int, Encoder] = {}

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from tillroll.llm.encoding import encoder, read_vocabulary
+from tillroll.llm.encoding import BLOCK_BYTES, encoder, read_vocabulary
 from tillroll.llm.textarrays import text_blocks
 
 RULES = ("first", "last", "share")
@@ -38,8 +38,8 @@ def _line_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _count(vocabulary, rule: str, named: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = encoder(vocabulary.value)
-        for part, block in text_blocks(batches):
-            encoded = tokens.encode(part.column("text").to_pylist())
+        for part, block in text_blocks(batches, block_bytes=BLOCK_BYTES):
+            all_ids, firsts = tokens.encode_block(block)
             spans = part.column("sections").to_pylist() if named else [None] * part.num_rows
             ids, names, froms, tos, counts = [], [], [], [], []
             for k, (doc_id, sections) in enumerate(zip(part.column("doc_id").to_pylist(), spans, strict=True)):
@@ -55,7 +55,7 @@ def _count(vocabulary, rule: str, named: bool):
                     starts, ends = _line_spans(data)
                     edges = np.searchsorted(letters, np.stack([starts, ends], axis=1))
                     label = map(str, range(len(starts)))
-                where = np.cumsum(tokens.byte_lengths[np.frombuffer(encoded[k], np.int32)])
+                where = np.cumsum(tokens.byte_lengths[all_ids[firsts[k]:firsts[k + 1]]])
                 ids += [doc_id] * len(starts)
                 names += label
                 froms.append(edges[:, 0])
@@ -66,7 +66,6 @@ def _count(vocabulary, rule: str, named: bool):
                     "doc_id": pa.array(ids, pa.int64()), "section": pa.array(names, pa.string()),
                     "start": np.concatenate(froms).astype(np.int64), "end": np.concatenate(tos).astype(np.int64),
                     "n_tokens": np.concatenate(counts)})
-        tokens.release()
     return run
 
 

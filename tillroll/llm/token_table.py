@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from tillroll.llm.encoding import encoder, read_vocabulary
+from tillroll.llm.encoding import BLOCK_BYTES, encoder, read_vocabulary
 from tillroll.llm.textarrays import text_blocks
 
 SCHEMA = "doc_id long, n_tokens int, tokens array<int>, shard int"
@@ -31,18 +31,14 @@ LAYOUT = {
 
 
 def _encode(vocabulary, end_id: int | None):
-    end = b"" if end_id is None else np.array([end_id], np.int32).tobytes()
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = encoder(vocabulary.value)
-        for part, _ in text_blocks(batches):
-            encoded = [ids + end for ids in tokens.encode(part.column("text").to_pylist())]
-            counts = np.array([len(ids) // 4 for ids in encoded], np.int32)
-            bounds = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-            values = pa.array(np.frombuffer(b"".join(encoded), np.int32))
-            yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "n_tokens": counts,
-                                              "tokens": pa.ListArray.from_arrays(bounds, values)})
-        tokens.release()
+        for part, block in text_blocks(batches, block_bytes=BLOCK_BYTES):
+            ids, bounds = tokens.encode_block(block)
+            if end_id is not None:
+                ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+            yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "n_tokens": np.diff(bounds).astype(np.int32),
+                                              "tokens": pa.ListArray.from_arrays(bounds.astype(np.int32), pa.array(ids))})
     return run
 
 
