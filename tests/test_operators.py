@@ -85,7 +85,18 @@ def test_only_small_dimensions_pass_through_the_driver(spark):
     fact, dim = spark.range(9).withColumnRenamed("id", "k"), spark.range(9).withColumnRenamed("id", "k")
     for rows, sent in ((100_000, True), (1_900_000, False)):
         plan = join_dimension(fact, dim, "k", dim_rows=rows)._jdf.queryExecution().analyzed().toString()
-        assert ("ResolvedHint" in plan) == sent
+        assert ("strategy=broadcast" in plan) == sent
+        assert ("strategy=merge" in plan) != sent
+
+
+def test_large_dimensions_in_small_files_are_not_broadcast(spark, scratch):
+    spark.range(500).selectExpr("id AS k", "'same' AS name").write.parquet(f"{scratch}/dim")
+    fact, dim = spark.range(900).selectExpr("id % 600 AS k"), spark.read.parquet(f"{scratch}/dim")
+    hot = spark.createDataFrame([(7,)], "k long")
+    for found in (None, hot):
+        joined = join_dimension(fact, dim, "k", broadcast_limit=499, hot=found)
+        assert joined.count() == 800
+        assert "SortMergeJoin [k" in joined._jdf.queryExecution().executedPlan().toString()
 
 
 def test_pairing_gets_more_tasks_with_more_lines(spark, monkeypatch):

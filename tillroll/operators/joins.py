@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 # A dimension is broadcast only when a count proves it has at most this many
 # rows; beyond it the join shuffles both sides.  A broadcast passes whole through
 # the driver, several at a time in some jobs, so they stay at some tens of MB.
+# Spark judges by compressed file size, and by itself would broadcast a million
+# customers from a 10 MB file, so larger dimensions ask for a merge join.
 BROADCAST_ROW_LIMIT = 100_000
 # A key on at least this many fact rows is treated as hot and salted.
 HOT_KEY_ROWS = 1_000_000
@@ -58,10 +60,8 @@ def join_dimension(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner"
     """
     if (dim.count() if dim_rows is None else dim_rows) <= broadcast_limit:
         return fact.join(F.broadcast(dim), key, how)
-    if hot is None:
-        return fact.join(dim, key, how)
-    if hot.isEmpty():
-        return fact.join(dim, key, how)
+    if hot is None or hot.isEmpty():
+        return fact.join(dim.hint("merge"), key, how)
     flagged = F.broadcast(hot.select(F.col(key).alias("_hot_key")).withColumn("_is_hot", F.lit(True)))
     salted_fact = (
         fact.join(flagged, fact[key] == flagged["_hot_key"], "left")
@@ -77,7 +77,7 @@ def join_dimension(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner"
             .otherwise(F.array(F.lit(0)))))
         .drop("_hot_key", "_is_hot")
     )
-    return salted_fact.join(salted_dim, [key, "_salt"], how).drop("_salt")
+    return salted_fact.join(salted_dim.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
 def attach_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:
