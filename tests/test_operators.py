@@ -99,6 +99,32 @@ def test_large_dimensions_in_small_files_are_not_broadcast(spark, scratch):
         assert "SortMergeJoin [k" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+def test_facts_and_changed_keys_in_small_files_are_not_broadcast(spark, scratch):
+    columns = {"orders": "order_id string, customer_id string, order_date timestamp_ntz, status string, total_amount decimal(18,2)",
+               "order_lines": "order_id string, product_id string, quantity long, line_total decimal(18,2)",
+               "payments": "order_id string, payment_method string, payment_amount string",
+               "products": "product_id string, product_name string", "customers": "customer_id string, city string"}
+    rows = {"orders": [("o1", "c1", None, "Shipped", None), ("o2", "c2", None, "Pending", None)],
+            "order_lines": [("o1", "p1", 1, None), ("o2", "p1", 2, None)], "payments": [("o1", "Card", "5")],
+            "products": [("p1", "Lamp")], "customers": [("c1", "Old Town"), ("c2", "Harbour")]}
+    t = {}
+    for name, schema in columns.items():
+        spark.createDataFrame(rows[name], schema).write.parquet(f"{scratch}/{name}")
+        t[name] = spark.read.parquet(f"{scratch}/{name}")
+    facts = [t[name] for name in ("orders", "order_lines", "products", "customers", "payments")]
+    sizes = {"product_rows": 1_900_000, "customer_rows": 1_900_000}
+    wide = gold.reporting_sales_wide(*facts, "b1", **sizes)
+    wide.write.parquet(f"{scratch}/wide")
+    changed = {name: df.where("customer_id = 'c1'" if name == "customers" else "false") for name, df in t.items()}
+    refreshed = gold.refreshed_sales_wide(spark.read.parquet(f"{scratch}/wide"), changed, *facts, "b2", **sizes)
+    changes = t["customers"].where("customer_id = 'c1'").withColumn("city", F.lit("New Town"))
+    merged = scd1_merge(t["customers"], changes, "customer_id", "city")
+    for df in (wide, refreshed, merged):
+        assert "BroadcastExchange" not in df._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.order_id, r.payment_method, r.batch_id) for r in refreshed.collect()) == [("o1", "Card", "b2"), ("o2", None, "b1")]
+    assert sorted(map(tuple, merged.collect())) == [("c1", "New Town"), ("c2", "Harbour")]
+
+
 def test_pairing_gets_more_tasks_with_more_lines(spark, monkeypatch):
     lines = spark.range(300).selectExpr("cast(id % 100 AS string) AS order_id", "cast(id % 7 AS string) AS product_id")
     monkeypatch.setattr(history, "PAIRED_LINES", 10)
